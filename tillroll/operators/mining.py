@@ -111,6 +111,62 @@ def mine_by_group(
     return out
 
 
+def contained_itemsets(
+    member_items: DataFrame,
+    itemsets: DataFrame,
+    member_col: str = "_m",
+    item_col: str = "_x",
+    items_col: str = "antecedent",
+) -> DataFrame:
+    """(member, itemset) for every sorted itemset whose items the member all owns.
+
+    Works level by level over the itemsets' prefixes: a prefix of length k
+    is owned when its (k-1)-prefix is owned and so is its last item.  Each
+    level is one join with the prefixes of that length and one semi-join
+    with the member's items (both keyed, never a member-by-itemset
+    product), so the work is the number of (member, owned prefix) facts.
+    Each level is materialised so the levels do not recompute each other.
+    The member key is compared null-safely.
+    """
+    sets = itemsets.select(F.col(items_col).alias("_set")).distinct()
+    prefixes = materialize(
+        sets.select(
+            F.explode(
+                F.transform(F.sequence(F.lit(1), F.size("_set")), lambda k: F.slice("_set", 1, k))
+            ).alias("_node")
+        )
+        .distinct()
+        .select("_node", F.size("_node").alias("_k"))
+    )
+    depth = prefixes.agg(F.max("_k")).collect()[0][0] or 0
+    owned = member_items.select(F.col(member_col).alias("_m"), F.col(item_col).alias("_x"))
+    # Renamed copy for the semi-joins, so both join sides resolve unambiguously.
+    check = owned.select(F.col("_m").alias("_om"), F.col("_x").alias("_ox"))
+    level = owned.join(
+        prefixes.filter(F.col("_k") == 1).select("_node", F.col("_node")[0].alias("_x")), "_x"
+    ).select("_m", "_node")
+    level = materialize(level)
+    levels = [level]
+    for k in range(2, depth + 1):
+        step = prefixes.filter(F.col("_k") == k).select(
+            F.col("_node").alias("_child"),
+            F.slice("_node", 1, k - 1).alias("_node"),
+            F.element_at("_node", -1).alias("_last"),
+        )
+        grown = level.join(step, "_node").select("_m", F.col("_child").alias("_node"), "_last")
+        level = grown.join(
+            check,
+            grown["_m"].eqNullSafe(check["_om"]) & (grown["_last"] == check["_ox"]),
+            "left_semi",
+        ).select("_m", "_node")
+        level = materialize(level)
+        levels.append(level)
+    out = levels[0]
+    for part in levels[1:]:
+        out = out.unionByName(part)
+    return out.select(F.col("_m").alias(member_col), F.col("_node").alias(items_col))
+
+
 def rule_suggestions(
     member_items: DataFrame,
     rules: DataFrame,
@@ -119,33 +175,19 @@ def rule_suggestions(
 ) -> DataFrame:
     """Per member, items y of rules X -> y with X inside the member's items and y not.
 
-    ``member_items`` holds one row per distinct (member, item).  Each rule's
-    antecedent is exploded and equi-joined with the member's items; a rule
-    applies when all of its antecedent items matched.  ``confidence`` is the
-    best confidence among the applying rules.  The member key is compared
-    null-safely (a null member is one member).
+    ``member_items`` holds one row per distinct (member, item).
+    ``confidence`` is the best confidence among the applying rules.  The
+    member key is compared null-safely (a null member is one member).
     """
-    numbered = rules.select(
-        F.monotonically_increasing_id().alias("_rule"),
-        "antecedent",
-        F.col("consequent")[0].alias("_y"),
-        "confidence",
-    )
-    numbered = materialize(numbered)
-    ante = numbered.select(
-        "_rule", F.size("antecedent").alias("_k"), F.explode("antecedent").alias("_x")
-    )
     mi = member_items.select(F.col(member_col).alias("_m"), F.col(item_col).alias("_x"))
-    matched = (
-        mi.join(ante, "_x")
-        .groupBy("_m", "_rule", "_k")
-        .agg(F.count(F.lit(1)).alias("_hits"))
-        .filter(F.col("_hits") == F.col("_k"))
+    rules = materialize(
+        rules.select("antecedent", F.col("consequent")[0].alias("_y"), "confidence")
     )
-    applied = matched.join(numbered.select("_rule", "_y", "confidence"), "_rule")
-    owned = mi.select("_m", F.col("_x").alias("_y"))
+    owned_sets = contained_itemsets(mi, rules)
+    applied = owned_sets.join(rules, "antecedent").select("_m", "_y", "confidence")
+    owned = mi.select(F.col("_m").alias("_om"), F.col("_x").alias("_oy"))
     fresh = applied.join(
-        owned, applied["_m"].eqNullSafe(owned["_m"]) & (applied["_y"] == owned["_y"]), "left_anti"
+        owned, applied["_m"].eqNullSafe(owned["_om"]) & (applied["_y"] == owned["_oy"]), "left_anti"
     )
     return fresh.groupBy(F.col("_m").alias(member_col), F.col("_y").alias("item")).agg(
         F.max("confidence").alias("confidence")
