@@ -36,6 +36,49 @@ class MiningResult:
     rules: DataFrame
 
 
+def default_partitions(df: DataFrame) -> int:
+    """Tree-growing partitions: at least the cluster's parallelism or the shuffle width."""
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle, df.rdd.getNumPartitions())
+
+
+def rules_from_itemsets(
+    itemsets: DataFrame, n_baskets: int, min_confidence: float
+) -> DataFrame:
+    """Association rules X -> y from frequent itemsets (items sorted, freq).
+
+    Each itemset of two or more items yields one candidate per item y, with
+    antecedent X = itemset without y; both X and {y} are frequent (every
+    subset of a frequent itemset is), so equi-joins on the sorted item
+    arrays fetch their counts.
+    """
+    cand = itemsets.filter(F.size("items") >= 2).select(
+        F.col("items"), F.col("freq").alias("_f"), F.explode("items").alias("_y")
+    )
+    cand = cand.select(
+        F.array_remove("items", F.col("_y")).alias("antecedent"), "_y", "_f"
+    )
+    ante = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_fx"))
+    single = itemsets.filter(F.size("items") == 1).select(
+        F.col("items")[0].alias("_y"), F.col("freq").alias("_fy")
+    )
+    n = F.lit(float(n_baskets))
+    conf = F.col("_f") / F.col("_fx")
+    return (
+        cand.join(ante, "antecedent")
+        .join(single, "_y")
+        .filter(conf >= F.lit(min_confidence))
+        .select(
+            "antecedent",
+            F.array("_y").alias("consequent"),
+            conf.alias("confidence"),
+            (conf / (F.col("_fy") / n)).alias("lift"),
+            (F.col("_f") / n).alias("support"),
+        )
+    )
+
+
 def mine(
     baskets: DataFrame,
     min_support: float,
@@ -43,25 +86,26 @@ def mine(
     items_col: str = "items",
     num_partitions: int | None = None,
 ) -> MiningResult:
-    """Fit FP-Growth on ``baskets[items_col]`` (arrays of distinct items)."""
+    """Fit FP-Growth on ``baskets[items_col]`` (arrays of distinct items).
+
+    The itemsets are mined once and materialised; the rules are derived
+    from them with joins, so reading both never repeats the mining.
+    """
+    baskets = baskets.select(items_col)
     fp = FPGrowth(
         itemsCol=items_col,
         minSupport=min_support,
         minConfidence=min_confidence,
+        numPartitions=num_partitions or default_partitions(baskets),
     )
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(baskets.select(items_col))
-    itemsets = model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq")
-    )
-    rules = model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent"),
-        F.col("confidence").cast("double"),
-        F.col("lift").cast("double"),
-        F.col("support").cast("double"),
+    model = fp.fit(baskets)
+    itemsets = materialize(
+        model.freqItemsets.select(
+            F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq")
+        )
     )
+    n_baskets = baskets.filter(F.col(items_col).isNotNull()).count()
+    rules = rules_from_itemsets(itemsets, n_baskets, min_confidence)
     return MiningResult(itemsets, rules)
 
 

@@ -148,9 +148,43 @@ def _vector_pairs(vectors: DataFrame, block_rows: int) -> DataFrame:
     return a.join(b, ["_bl", "_br"]).filter(F.col("item_a") != F.col("item_b"))
 
 
-def dot(a, b):
-    """Dot product of two equal-length numeric arrays, as a JVM expression."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+PAIR_SCHEMA = T.StructType(
+    [
+        T.StructField("item_a", T.StringType()),
+        T.StructField("item_b", T.StringType()),
+        T.StructField("similarity", T.DoubleType()),
+    ]
+)
+
+
+def _cells(left: DataFrame, right: DataFrame, fn, schema: T.StructType, block_rows: int) -> DataFrame:
+    """Run ``fn(left_block, right_block)`` on every cell of the block grid."""
+    left = materialize(left.select("item", "features"))
+    right = materialize(right.select("item", "features"))
+    lt, rt = _grid(left, right, block_rows)
+    # The right side's columns are renamed: cogrouping a DataFrame with
+    # itself would otherwise hand the function the right side's keys only.
+    lt = lt.select("_bl", "_br", "item", "features")
+    rt = rt.select(
+        "_bl", "_br", F.col("item").alias("r_item"), F.col("features").alias("r_features")
+    )
+    return lt.groupBy("_bl", "_br").cogroup(rt.groupBy("_bl", "_br")).applyInPandas(fn, schema)
+
+
+def _matrices(left: pd.DataFrame, right: pd.DataFrame):
+    lm = np.vstack(left["features"].to_numpy()).astype(np.float64)
+    rm = np.vstack(right["r_features"].to_numpy()).astype(np.float64)
+    return lm, rm, left["item"].to_numpy(), right["r_item"].to_numpy()
+
+
+def _block_dot_pairs(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Cell function: the dot product of every (left, right) pair of different items."""
+    if left.empty or right.empty:
+        return pd.DataFrame({"item_a": [], "item_b": [], "similarity": []})
+    lm, rm, li, ri = _matrices(left, right)
+    scores = lm @ rm.T
+    rows, cols = np.nonzero(li[:, None] != ri[None, :])
+    return pd.DataFrame({"item_a": li[rows], "item_b": ri[cols], "similarity": scores[rows, cols]})
 
 
 def item_similarity(
@@ -158,17 +192,19 @@ def item_similarity(
 ) -> DataFrame:
     """Score of every ordered pair of different items, zero scores included.
 
-    ``mode="dot"``: dot product of the TF-IDF vectors.
-    ``mode="first_component"``: product of the two bucket-0 weights only.
+    ``mode="dot"``: dot product of the TF-IDF vectors, computed per grid
+    cell as one dense matrix product (Spark's array lambdas are
+    interpreted, a BLAS product is not).
+    ``mode="first_component"``: product of the two bucket-0 weights only,
+    a plain column expression on the grid join.
     """
-    pairs = _vector_pairs(vectors, block_rows)
     if mode == "dot":
-        score = dot(F.col("fa"), F.col("fb"))
-    elif mode == "first_component":
+        return _cells(vectors, vectors, _block_dot_pairs, PAIR_SCHEMA, block_rows)
+    if mode == "first_component":
+        pairs = _vector_pairs(vectors, block_rows)
         score = F.col("fa")[0] * F.col("fb")[0]
-    else:
-        raise ValueError(f"unknown similarity mode {mode!r}")
-    return pairs.select("item_a", "item_b", score.alias("similarity"))
+        return pairs.select("item_a", "item_b", score.alias("similarity"))
+    raise ValueError(f"unknown similarity mode {mode!r}")
 
 
 NEIGHBOUR_SCHEMA = T.StructType(
@@ -187,11 +223,8 @@ def _block_top_k(k: int, decimals: int):
         if left.empty or right.empty:
             return pd.DataFrame({"item": [], "similar_item": [], "similarity": []})
         right = right.sort_values("r_item", kind="stable").reset_index(drop=True)
-        lm = np.vstack(left["features"].to_numpy()).astype(np.float64)
-        rm = np.vstack(right["r_features"].to_numpy()).astype(np.float64)
+        lm, rm, left_items, right_items = _matrices(left, right)
         scores = lm @ rm.T
-        left_items = left["item"].to_numpy()
-        right_items = right["r_item"].to_numpy()
         same = left_items[:, None] == right_items[None, :]
         keyed = np.round(scores, decimals)
         keyed[same] = -np.inf
@@ -227,20 +260,7 @@ def top_k_neighbours(
     fewer other items exist.  Result: ``item``, ``rank``, ``similar_item``,
     ``similarity``.
     """
-    left = materialize(left.select("item", "features"))
-    right = materialize(right.select("item", "features"))
-    lt, rt = _grid(left, right, block_rows)
-    # The right side's columns are renamed: cogrouping a DataFrame with
-    # itself would otherwise hand the function the right side's keys only.
-    lt = lt.select("_bl", "_br", "item", "features")
-    rt = rt.select(
-        "_bl", "_br", F.col("item").alias("r_item"), F.col("features").alias("r_features")
-    )
-    cells = (
-        lt.groupBy("_bl", "_br")
-        .cogroup(rt.groupBy("_bl", "_br"))
-        .applyInPandas(_block_top_k(k, decimals), NEIGHBOUR_SCHEMA)
-    )
+    cells = _cells(left, right, _block_top_k(k, decimals), NEIGHBOUR_SCHEMA, block_rows)
     w = Window.partitionBy("item").orderBy(
         F.desc(F.round("similarity", decimals)), F.asc("similar_item")
     )
