@@ -36,11 +36,19 @@ class MiningResult:
     rules: DataFrame
 
 
-def default_partitions(df: DataFrame) -> int:
-    """Tree-growing partitions: at least the cluster's parallelism or the shuffle width."""
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, shuffle, df.rdd.getNumPartitions())
+# Basket items (summed basket sizes) per tree-growing partition.
+ITEMS_PER_TREE_PARTITION = 250_000
+
+
+def default_partitions(baskets: DataFrame, items_col: str = "items") -> int:
+    """Tree-growing partitions sized from the basket volume, capped by the cluster's cores.
+
+    FP-Growth copies each basket's prefix once into every partition owning
+    one of its items, so more partitions than cores only adds copies.
+    """
+    total = baskets.agg(F.sum(F.size(items_col))).collect()[0][0] or 0
+    wanted = -(-int(total) // ITEMS_PER_TREE_PARTITION)
+    return max(1, min(wanted, baskets.sparkSession.sparkContext.defaultParallelism))
 
 
 def rules_from_itemsets(
@@ -96,7 +104,7 @@ def mine(
         itemsCol=items_col,
         minSupport=min_support,
         minConfidence=min_confidence,
-        numPartitions=num_partitions or default_partitions(baskets),
+        numPartitions=num_partitions or default_partitions(baskets, items_col),
     )
     model = fp.fit(baskets)
     itemsets = materialize(

@@ -216,6 +216,11 @@ NEIGHBOUR_SCHEMA = T.StructType(
 )
 
 
+# Left rows scored at once inside a grid cell: bounds the score matrix to
+# CHUNK_ROWS x (right block rows) doubles whatever the block size.
+CHUNK_ROWS = 512
+
+
 def _block_top_k(k: int, decimals: int):
     """Cell function: the best ``k`` right items for every left item of one grid cell."""
 
@@ -224,24 +229,30 @@ def _block_top_k(k: int, decimals: int):
             return pd.DataFrame({"item": [], "similar_item": [], "similarity": []})
         right = right.sort_values("r_item", kind="stable").reset_index(drop=True)
         lm, rm, left_items, right_items = _matrices(left, right)
-        scores = lm @ rm.T
-        same = left_items[:, None] == right_items[None, :]
-        keyed = np.round(scores, decimals)
-        keyed[same] = -np.inf
-        # Right items are sorted by name, so a stable sort on the negated
-        # rounded score breaks ties by name.
-        order = np.argsort(-keyed, axis=1, kind="stable")[:, :k]
-        rows = np.repeat(np.arange(len(left_items)), order.shape[1])
-        cols = order.ravel()
-        keep = ~same[rows, cols]
-        rows, cols = rows[keep], cols[keep]
-        return pd.DataFrame(
-            {
-                "item": left_items[rows],
-                "similar_item": right_items[cols],
-                "similarity": scores[rows, cols],
-            }
-        )
+        parts = []
+        for lo in range(0, len(left_items), CHUNK_ROWS):
+            chunk = left_items[lo : lo + CHUNK_ROWS]
+            scores = lm[lo : lo + CHUNK_ROWS] @ rm.T
+            same = chunk[:, None] == right_items[None, :]
+            keyed = np.round(scores, decimals)
+            keyed[same] = -np.inf
+            # Right items are sorted by name, so a stable sort on the
+            # negated rounded score breaks ties by name.
+            order = np.argsort(-keyed, axis=1, kind="stable")[:, :k]
+            rows = np.repeat(np.arange(len(chunk)), order.shape[1])
+            cols = order.ravel()
+            keep = ~same[rows, cols]
+            rows, cols = rows[keep], cols[keep]
+            parts.append(
+                pd.DataFrame(
+                    {
+                        "item": chunk[rows],
+                        "similar_item": right_items[cols],
+                        "similarity": scores[rows, cols],
+                    }
+                )
+            )
+        return pd.concat(parts, ignore_index=True)
 
     return run
 

@@ -64,5 +64,10 @@ def materialize(df: DataFrame) -> DataFrame:
     disk, and a lost block is recomputed from lineage.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Persist first: writing a checkpoint otherwise computes the plan a
+        # second time.  The cache is released once the files are written.
+        cached = df.persist()
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     return df.persist()
