@@ -60,7 +60,9 @@ def pair_counts(
     )
     cond = [left[f"_l_{k}"].eqNullSafe(right[f"_r_{k}"]) for k in keys]
     cond += [left["_salt_l"] == right["_salt_r"], left["item_a"] <= right["item_b"]]
-    joined = left.join(right, cond, "inner")
+    # Both sides grow with the data, so the join stays a (salted) shuffle
+    # join rather than a broadcast chosen from a size estimate.
+    joined = left.join(right.hint("merge"), cond, "inner")
     # Integer arithmetic throughout: counts stay exact beyond 2**53.
     weight = F.when(
         F.col("item_a") == F.col("item_b"), F.expr("(c_a * (c_a - 1)) div 2")
