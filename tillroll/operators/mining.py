@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.enrich import ITEM
+from tillroll.operators.joins import checked_broadcast
 from tillroll.session import materialize
 
 
@@ -163,22 +164,41 @@ def mine_by_group(
     return out
 
 
+def held_items(member_items: DataFrame, member_col: str = "_m", item_col: str = "_x") -> DataFrame:
+    """One row per member (a null member is one member) with the array of its distinct items.
+
+    ``member_items`` holds one row per distinct (member, item), so an array
+    is bounded by the number of distinct items, however many lines the
+    member has.
+    """
+    return member_items.groupBy(member_col).agg(F.collect_list(item_col).alias("_held"))
+
+
+def _with_held(df: DataFrame, held: DataFrame, member_col: str = "_m") -> DataFrame:
+    """``df`` with its member's item array attached (null-safe equi-join on the member)."""
+    h = held.select(F.col(member_col).alias("_hm"), "_held")
+    return df.join(h, df[member_col].eqNullSafe(h["_hm"])).drop("_hm")
+
+
 def contained_itemsets(
     member_items: DataFrame,
     itemsets: DataFrame,
     member_col: str = "_m",
     item_col: str = "_x",
     items_col: str = "antecedent",
+    held: DataFrame | None = None,
 ) -> DataFrame:
     """(member, itemset) for every sorted itemset whose items the member all owns.
 
     Works level by level over the itemsets' prefixes: a prefix of length k
     is owned when its (k-1)-prefix is owned and so is its last item.  Each
-    level is one join with the prefixes of that length and one semi-join
-    with the member's items (both keyed, never a member-by-itemset
-    product), so the work is the number of (member, owned prefix) facts.
-    Each level is materialised so the levels do not recompute each other.
-    The member key is compared null-safely.
+    level joins the owned (k-1)-prefixes with the member's item array (one
+    row per member) and with the prefixes of length k (size-checked
+    broadcast), and keeps the children whose last item is in the array, all
+    in one stage: the candidate children are never shuffled, only the kept
+    (member, prefix) facts.  Each level is materialised so the levels do
+    not recompute each other.  The member key is compared null-safely.
+    ``held`` is the result of :func:`held_items` when the caller has it.
     """
     sets = itemsets.select(F.col(items_col).alias("_set")).distinct()
     prefixes = materialize(
@@ -192,26 +212,27 @@ def contained_itemsets(
     )
     depth = prefixes.agg(F.max("_k")).collect()[0][0] or 0
     owned = member_items.select(F.col(member_col).alias("_m"), F.col(item_col).alias("_x"))
-    # Renamed copy for the semi-joins, so both join sides resolve unambiguously.
-    check = owned.select(F.col("_m").alias("_om"), F.col("_x").alias("_ox"))
-    level = owned.join(
-        prefixes.filter(F.col("_k") == 1).select("_node", F.col("_node")[0].alias("_x")), "_x"
-    ).select("_m", "_node")
-    level = materialize(level)
+    if held is None:
+        held = materialize(held_items(owned))
+    first = checked_broadcast(
+        prefixes.filter(F.col("_k") == 1).select("_node", F.col("_node")[0].alias("_x"))
+    )
+    level = materialize(owned.join(first, "_x").select("_m", "_node"))
     levels = [level]
     for k in range(2, depth + 1):
-        step = prefixes.filter(F.col("_k") == k).select(
-            F.col("_node").alias("_child"),
-            F.slice("_node", 1, k - 1).alias("_node"),
-            F.element_at("_node", -1).alias("_last"),
+        step = checked_broadcast(
+            prefixes.filter(F.col("_k") == k).select(
+                F.col("_node").alias("_child"),
+                F.slice("_node", 1, k - 1).alias("_node"),
+                F.element_at("_node", -1).alias("_last"),
+            )
+        )
+        level = materialize(
+            _with_held(level, held)
+            .join(step, "_node")
+            .filter(F.array_contains("_held", F.col("_last")))
+            .select("_m", F.col("_child").alias("_node"))
         )
-        grown = level.join(step, "_node").select("_m", F.col("_child").alias("_node"), "_last")
-        level = grown.join(
-            check,
-            grown["_m"].eqNullSafe(check["_om"]) & (grown["_last"] == check["_ox"]),
-            "left_semi",
-        ).select("_m", "_node")
-        level = materialize(level)
         levels.append(level)
     out = levels[0]
     for part in levels[1:]:
@@ -230,17 +251,21 @@ def rule_suggestions(
     ``member_items`` holds one row per distinct (member, item).
     ``confidence`` is the best confidence among the applying rules.  The
     member key is compared null-safely (a null member is one member).
+    Rules are applied next to the member's item array, so rules whose
+    consequent the member already owns are dropped before the shuffle and
+    the rest are reduced to the best confidence per (member, item) map-side.
     """
     mi = member_items.select(F.col(member_col).alias("_m"), F.col(item_col).alias("_x"))
+    held = materialize(held_items(mi))
     rules = materialize(
         rules.select("antecedent", F.col("consequent")[0].alias("_y"), "confidence")
     )
-    owned_sets = contained_itemsets(mi, rules)
-    applied = owned_sets.join(rules, "antecedent").select("_m", "_y", "confidence")
-    owned = mi.select(F.col("_m").alias("_om"), F.col("_x").alias("_oy"))
-    fresh = applied.join(
-        owned, applied["_m"].eqNullSafe(owned["_om"]) & (applied["_y"] == owned["_oy"]), "left_anti"
+    owned_sets = contained_itemsets(mi, rules, held=held)
+    applied = (
+        _with_held(owned_sets, held)
+        .join(checked_broadcast(rules), "antecedent")
+        .filter(~F.array_contains("_held", F.col("_y")))
     )
-    return fresh.groupBy(F.col("_m").alias(member_col), F.col("_y").alias("item")).agg(
+    return applied.groupBy(F.col("_m").alias(member_col), F.col("_y").alias("item")).agg(
         F.max("confidence").alias("confidence")
     )
