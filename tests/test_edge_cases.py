@@ -173,3 +173,38 @@ def test_rule_suggestions_small(spark):
     )
     got = {(r["member_number"], r["item"]): r["confidence"] for r in mining.rule_suggestions(owned, rules).collect()}
     assert got == {(1, "c"): 0.9, (2, "c"): 0.5, (None, "a"): 0.4}
+
+
+def test_basket_size_counts(spark):
+    # Made-up lines: a repeated item, an all-null visit, a null member and a null date.
+    rows = [
+        (1, "2015-01-02", "milk"),
+        (1, "2015-01-02", "milk"),
+        (1, "2015-01-02", "bread"),
+        (1, "2015-01-03", None),
+        (None, "2015-01-02", "milk"),
+        (None, "2015-01-02", "eggs"),
+        (2, None, "milk"),
+        (2, "bad-date", "eggs"),
+        (3, "2015-02-01", "soda"),
+    ]
+    lines = spark.createDataFrame(rows, "member_number long, purchase_date string, item_description string")
+    got = {
+        r["basket_size"]: r["n_visits"]
+        for r in bk.basket_size_counts(enrich.with_parsed_date(lines)).collect()
+    }
+    # Member 2's null date and unparsable date are one visit (both parse to null).
+    assert got == {2: 3, 0: 1, 1: 1}
+
+
+def test_rule_lift_report_keeps_lift_above_one_sorted(spark):
+    rules = spark.createDataFrame(
+        [(["a"], ["b"], 0.5, 1.5, 0.1), (["b"], ["a"], 0.4, 0.8, 0.1), (["a"], ["c"], 0.5, 1.5, 0.1),
+         (["c"], ["a"], 0.3, 1.0, 0.1), (["b"], ["c"], 0.9, 2.0, 0.1)],
+        "antecedent array<string>, consequent array<string>, confidence double, lift double, support double",
+    )
+    got = [
+        (r["antecedent"], r["consequent"])
+        for r in mining.rules_above_lift(rules).collect()
+    ]
+    assert got == [(["b"], ["c"]), (["a"], ["b"]), (["a"], ["c"])]

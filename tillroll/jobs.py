@@ -26,6 +26,7 @@ JOBS = {
                 "top_item_pairs", "visit_pair_counts", "basket_item_frequency", "visit_itemsets",
                 "visit_rules", "rule_count", "member_itemsets", "member_rules",
                 "category_visit_rules", "season_visit_rules", "member_rule_suggestions",
+                "basket_size_distribution", "rule_lift_report",
             ),
         ),
         (

@@ -37,6 +37,24 @@ def baskets(
     )
 
 
+def basket_size_counts(
+    lines: DataFrame, by: Sequence[str] = VISIT_KEYS, item_col: str = ITEM
+) -> DataFrame:
+    """Number of baskets per basket size (distinct non-null items; all-null baskets are size 0).
+
+    Sizes come from the distinct (group, item) table, so no item array is
+    built and a very large group adds one row per distinct item only.
+    """
+    keys = list(by)
+    sizes = (
+        lines.select(*keys, item_col)
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(item_col).cast("int").alias("basket_size"))
+    )
+    return sizes.groupBy("basket_size").agg(F.count(F.lit(1)).alias("n_visits"))
+
+
 def visit_baskets(p: DataFrame, item_col: str = ITEM) -> DataFrame:
     """Distinct items per (member_number, parsed purchase date)."""
     return baskets(with_parsed_date(p), VISIT_KEYS, item_col)

@@ -140,6 +140,16 @@ def rule_count(rules: DataFrame) -> DataFrame:
     return rules.agg(F.count(F.lit(1)).alias("n_rules"))
 
 
+def rules_above_lift(rules: DataFrame, min_lift: float = 1.0) -> DataFrame:
+    """Rules with lift above ``min_lift``, highest lift first, ties by antecedent then consequent.
+
+    The order is a distributed range sort, so no task holds every rule.
+    """
+    return rules.filter(F.col("lift") > F.lit(float(min_lift))).orderBy(
+        F.desc("lift"), F.asc("antecedent"), F.asc("consequent")
+    )
+
+
 def mine_by_group(
     baskets: DataFrame,
     group_col: str,

@@ -57,6 +57,11 @@ def visit_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.pair_counts(enrich.with_parsed_date(_lines(spark, tables)), bk.VISIT_KEYS)
 
 
+def basket_size_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of visits per basket size, the first look at basket depth before picking a support."""
+    return bk.basket_size_counts(enrich.with_parsed_date(_lines(spark, tables)), bk.VISIT_KEYS)
+
+
 def basket_item_frequency(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
     """The ``n`` items found in the most visit baskets, ties by item."""
     return top_basket_items(bk.visit_baskets(_lines(spark, tables)), n)
@@ -93,6 +98,14 @@ def visit_rules(spark: SparkSession, tables: str) -> DataFrame:
     return _visit_mining(spark, tables).rules
 
 
+def rule_lift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Visit rules with lift above 1 (items bought together more often than by chance).
+
+    Sorted by lift, highest first, ties by antecedent then consequent.
+    """
+    return mining.rules_above_lift(visit_rules(spark, tables), 1.0)
+
+
 def rule_count(spark: SparkSession, tables: str) -> DataFrame:
     """Number of visit-basket rules."""
     return mining.rule_count(visit_rules(spark, tables))
