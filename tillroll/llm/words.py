@@ -37,7 +37,7 @@ _VALUE, _SPACE = _byte_tables()
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2^64, for at least n places."""
     size = max(PIECE_BYTES, n) + 1
     if not _powers or next(iter(_powers)) < size:
@@ -62,15 +62,20 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, pa.A
         first = last
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts and the bounds of each; `texts` is a slice from `pieces`."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
+    return raw, offsets - offsets[0]
+
+
 def word_hashes(texts: pa.Array, prefix: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the bounds of each text's words among them.
 
     `prefix` > 0 hashes only the first so many bytes of each word. `texts` is a slice from `pieces`.
     """
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
-    raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
+    raw, offsets = text_bytes(texts)
     solid = ~_SPACE[raw]
     cut = np.zeros(len(raw) + 1, bool)
     cut[offsets] = True
@@ -80,7 +85,7 @@ def word_hashes(texts: pa.Array, prefix: int = 0) -> tuple[np.ndarray, np.ndarra
     bounds = np.searchsorted(starts, offsets)
     if prefix:
         ends = np.minimum(ends, starts + prefix)
-    up, down = _power_tables(len(raw))
+    up, down = power_tables(len(raw))
     total = np.zeros(len(raw) + 1, _U)
     np.cumsum(_VALUE[raw] * up[: len(raw)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(_U)), bounds
