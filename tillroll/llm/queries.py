@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import find_benchmark_passages
 from tillroll.llm.html_text import extract_text
+from tillroll.llm.line_dedup import drop_repeated_passages
 from tillroll.llm.mixing import cycled_weights, mix
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.store import new_folder
@@ -33,6 +34,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages that earlier documents hold too."""
+    return drop_repeated_passages(corpus_table(spark, folder, "documents"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and verdict of every document."""
     return toxicity(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
