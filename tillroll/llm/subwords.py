@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tillroll.llm.words import mix, power_tables, text_bytes
 
 LONGEST = 48  # bytes of a pre-token merged here
-KNOWN = 2_000_000  # pre-tokens remembered from one batch to the next
+KNOWN = 1_000_000  # pre-tokens remembered from one batch to the next
 _BLOCK = 16384  # words merged at a time
 _SLOTS = 1 << 20
 _NONE = np.iinfo(np.int32).max
