@@ -15,14 +15,15 @@ JOBS = {
                 "categorised_purchases", "category_popularity", "season_category_sales",
                 "uncategorised_items", "chronological_purchases", "item_frequency", "top_items",
                 "month_of_year_sales", "monthly_item_sales", "season_item_sales",
-                "season_item_pivot", "season_share", "season_top_items", "top_item_heatmap",
+                "item_season_matrix", "season_share", "season_top_items", "top_item_heatmap",
                 "monthly_sales_trend", "section_plan", "section_sales",
             ),
         ),
         (
             baskets,
             (
-                "visit_baskets", "member_baskets", "member_history", "item_pair_counts",
+                "visit_baskets", "member_baskets", "member_history", "member_item_counts", "next_visit_rules",
+                "item_pair_counts",
                 "top_item_pairs", "visit_pair_counts", "basket_item_frequency", "visit_itemsets",
                 "visit_rules", "rule_count", "member_itemsets", "member_rules",
                 "category_visit_rules", "season_visit_rules", "member_rule_suggestions",

@@ -65,6 +65,12 @@ def member_baskets(p: DataFrame, item_col: str = ITEM) -> DataFrame:
     return baskets(p, MEMBER_KEYS, item_col)
 
 
+def member_item_counts(p: DataFrame, item_col: str = ITEM) -> DataFrame:
+    """Lines of each non-null item per member: a member's whole history without one long array."""
+    lines = p.filter(F.col(item_col).isNotNull())
+    return lines.groupBy("member_number", F.col(item_col).alias("item")).agg(F.count("*").alias("n"))
+
+
 def member_history(p: DataFrame, item_col: str = ITEM, by: Sequence[str] = MEMBER_KEYS) -> DataFrame:
     """Every non-null item line of each member, repeats kept, sorted by code point.
 

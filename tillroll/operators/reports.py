@@ -9,12 +9,10 @@ partial WindowGroupLimit before the shuffle).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import parse_iso_date
+from tillroll.functions.calendar import SEASONS, parse_iso_date
 from tillroll.operators.enrich import (
     DATE,
     ITEM,
@@ -82,21 +80,14 @@ def season_item_sales(p: DataFrame, item_col: str = ITEM) -> DataFrame:
     )
 
 
-def season_item_matrix(
-    p: DataFrame, items: Sequence[str] | None = None, item_col: str = ITEM
-) -> DataFrame:
-    """One row per season, one column per item, cells are line counts (0 when absent).
+def item_season_matrix(p: DataFrame, item_col: str = ITEM) -> DataFrame:
+    """One row per item, one column of line counts per season, 0 where it didn't sell.
 
-    Pass ``items`` to fix the columns; otherwise Spark discovers the
-    distinct non-null items first (bounded by ``spark.sql.pivotMaxValues``).
+    Columns are fixed however many items there are. Items compare exactly, null being one item, so
+    the cells sum to the number of lines.
     """
-    long = season_item_sales(p, item_col).filter(F.col("item").isNotNull())
-    grouped = long.groupBy("season")
-    pivoted = grouped.pivot("item", list(items)) if items is not None else grouped.pivot("item")
-    # Zero-filling inside the aggregate keeps working when item names differ
-    # only by case (the pivot columns would then be ambiguous by name).
-    wide = pivoted.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long"))
-    return wide.orderBy("season")
+    counts = [F.count_if(F.col("season") == season).alias(season.lower()) for season in SEASONS]
+    return with_season(p).groupBy(F.col(item_col).alias("item")).agg(*counts)
 
 
 def season_share(p: DataFrame) -> DataFrame:
@@ -130,8 +121,11 @@ def monthly_sales_trend(p: DataFrame) -> DataFrame:
 
 
 def chronological(p: DataFrame) -> DataFrame:
-    """All lines ordered by exported year, then month (nulls first); a range-partitioned sort."""
-    return p.orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"))
+    """All lines ordered by exported year, then month (nulls first); a range-partitioned sort.
+
+    A hash of the line comes last, so that the lines of one month can be split over several tasks.
+    """
+    return p.orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"), F.xxhash64(*p.columns))
 
 
 def top_item_heatmap(p: DataFrame, n: int = 10, item_col: str = ITEM) -> DataFrame:
@@ -177,7 +171,7 @@ def section_sales(p: DataFrame, sections: DataFrame, item_col: str = ITEM) -> Da
     plan = checked_broadcast(
         sections.select("section", F.explode("items").alias("item")).distinct()
     )
-    plan_items = F.broadcast(plan.select(F.col("item").alias("_plan_item")).distinct())
+    plan_items = checked_broadcast(plan.select(F.col("item").alias("_plan_item")).distinct())
     counts = (
         p.join(plan_items, p[item_col] == plan_items["_plan_item"], "left_semi")
         .groupBy(F.col(item_col).alias("item"))

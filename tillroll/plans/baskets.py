@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import SEASONS
 from tillroll.operators import baskets as bk
-from tillroll.operators import enrich, mining, pairs
+from tillroll.operators import enrich, mining, pairs, sequences
 from tillroll.operators.enrich import ITEM
 from tillroll.session import materialize
 from tillroll.sources.tables import purchases_in, taxonomy_in
@@ -42,6 +42,16 @@ def member_history(spark: SparkSession, tables: str) -> DataFrame:
     return bk.member_history(_lines(spark, tables))
 
 
+def member_item_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each member bought each item."""
+    return bk.member_item_counts(_lines(spark, tables))
+
+
+def next_visit_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Rules from an item of one visit to an item of the same member's next visit."""
+    return sequences.next_visit_rules(_lines(spark, tables), VISIT_SUPPORT, VISIT_CONFIDENCE)
+
+
 def item_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Repeat-weighted item pair counts within each member's whole history."""
     return pairs.pair_counts(_lines(spark, tables), bk.MEMBER_KEYS)

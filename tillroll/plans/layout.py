@@ -70,6 +70,16 @@ def store_layout_report(spark: SparkSession, tables: str) -> DataFrame:
     return report.layout
 
 
+def deliver_store_layout(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the layout and what it rests on under `out`, all from one mining run.
+
+    Folders: `layout`, `placement` (high and low itemset of each rank), `rule_recommendations` and `section_plan`.
+    """
+    report = build_store_layout(purchases_in(spark, tables), shelf_sections_in(spark, tables))
+    for name in ("layout", "placement", "rule_recommendations", "section_plan"):
+        getattr(report, name).write.parquet(f"{out.rstrip('/')}/{name}")
+
+
 def itemset_priority(spark: SparkSession, tables: str) -> DataFrame:
     """The ten most and ten least frequent member itemsets."""
     return layout.itemset_priority(_member_itemsets(spark, tables), PRIORITY_K)

@@ -105,9 +105,9 @@ def season_item_sales(spark: SparkSession, tables: str) -> DataFrame:
     return reports.season_item_sales(purchases_in(spark, tables))
 
 
-def season_item_pivot(spark: SparkSession, tables: str) -> DataFrame:
-    """Season-by-item matrix of line counts."""
-    return reports.season_item_matrix(purchases_in(spark, tables))
+def item_season_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Line counts of every item in each season."""
+    return reports.item_season_matrix(purchases_in(spark, tables))
 
 
 def season_share(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Purchase lines as exported in bulk: the date is still text.
@@ -63,17 +64,40 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Doubled quotes stand for quotes, a backslash for itself, and spaces at the ends of a text belong to it.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# Read in place of "", which would otherwise be taken for a null.
+_EMPTY_TEXT = "\0"
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return reader.format(fmt).load(path)
+    if fmt != "csv":
+        return reader.format(fmt).load(path)
+    rows = reader.options(**CSV_OPTIONS, multiLine=True, emptyValue=_EMPTY_TEXT).csv(path)
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
+
+
+def write_purchases_csv(purchases: DataFrame, path: str) -> None:
+    """Purchase lines as CSV files with a header, in the form that `read_purchases` reads exactly.
+
+    A null is an empty cell and an empty text is `""`.
+    """
+    purchases.select(*PURCHASE_COLUMNS).write.options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_purchases(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Purchase lines with the declared seven-column schema.
 
-    ``fmt="csv"`` reads a header CSV export; columns bind by position.
+    ``fmt="csv"`` reads a header CSV export; columns bind by position. Quoted texts may hold line breaks,
+    so a file is read by one task: export large tables as many files. An empty cell is null, ``""`` an empty text.
     """
     return _read(spark, path, PURCHASE_SCHEMA, fmt)
 
@@ -94,8 +118,12 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def purchases_in(spark: SparkSession, base: str) -> DataFrame:
-    """``purchases`` from a folder of tables."""
-    return read_purchases(spark, table_path(base, "purchases"))
+    """``purchases`` from a folder of tables: ``purchases.parquet``, or CSV files in ``purchases.csv``.
+
+    The session setting ``tillroll.purchases.format`` says which (``parquet`` unless set).
+    """
+    fmt = spark.conf.get("tillroll.purchases.format", "parquet")
+    return read_purchases(spark, f"{base.rstrip('/')}/purchases.{fmt}", fmt)
 
 
 def taxonomy_in(spark: SparkSession, base: str) -> DataFrame:
