@@ -22,7 +22,7 @@ from tillroll.operators.joins import checked_broadcast
 
 RUN_WORDS = 5
 RADIUS = 15
-_WINDOW = ["doc_id", "first", "size"]
+_WINDOW = ["doc_id", "version", "first", "size"]  # version: hash of the text, for rows that repeat an id
 
 
 def _words(text: Column) -> Column:
@@ -72,12 +72,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     layouts = item_runs.join(item_prints.select("item_id", "item_n"), "item_id")
     layouts = layouts.select("run", F.col("at").alias("offset"), F.col("item_n").cast("int").alias("size")).distinct()
 
-    texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words"))
     first = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
     windows = (
-        _runs(texts, "doc_id")
+        _runs(texts, "doc_id", "version")
         .join(checked_broadcast(layouts), "run")
-        .select("doc_id", first.alias("first"), "size", "words")
+        .select("doc_id", "version", first.alias("first"), "size", "words")
         .select(*_WINDOW, F.slice("words", F.col("first") + 1, F.col("size") + RUN_WORDS - 1).alias("words"))
         .distinct()
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LINES = 3  # mean length of a chunk
+LINES = 2  # mean length of a chunk
 PASSAGE_WORDS = 50
 
 
@@ -26,7 +26,7 @@ def line_chunks(text: str) -> list[list[str]]:
     for line in text.split("\n"):
         own.append(line)
         here = crc32(line.encode())
-        if (here ^ before * 31) * 0x9E3779B1 % (1 << 32) >> 8 < (1 << 24) // LINES:
+        if (here ^ before * 31) * 0x9E3779B1 % (1 << 32) >> 8 < (1 << 24) / LINES:
             chunks.append(own)
             own = []
         before = here
