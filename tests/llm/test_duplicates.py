@@ -107,3 +107,15 @@ def test_repeated_passages_go_once(spark):
         assert rows[i].removed_lines >= 10 and len(left) + rows[i].removed_lines == 33
         assert set(before[i].split("\n")) - set(left) <= set(passage)
     assert "\n".join(x for c in line_chunks(before[1]) for x in c) == before[1]
+
+
+def test_long_lines_and_short_lines_between_them_go(spark):
+    # Made-up texts: a heading and two paragraphs of 60 words, among lines that differ.
+    paragraphs = [" ".join(f"{mark}{i}" for i in range(60)) for mark in "pq"]
+    shared = [paragraphs[0], "", "a heading", paragraphs[1]]
+    docs = [(i, "\n".join([f"only in {i}", *shared, f"end of {i}"])) for i in range(20)]
+    rows = {r.doc_id: r for r in drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert rows[0].text == docs[0][1]
+    for i in range(1, 20):
+        left = rows[i].text.split("\n")
+        assert not set(left) & {*paragraphs, "a heading"} and {f"only in {i}", f"end of {i}"} <= set(left)

@@ -1,8 +1,9 @@
 """Removal of passages that repeat across documents, found as content-defined chunks of lines.
 
 A rolling hash over each line and the one before decides whether a chunk ends there. So boundaries move with
-the text: a passage is cut alike wherever it stands. Chunks of several lines, or of `PASSAGE_WORDS` words, are
-compared byte by byte across all documents, and only the first of equal ones stays.
+the text: a passage is cut alike wherever it stands. A line of `PASSAGE_WORDS` words is a passage by itself and always a
+chunk of its own. Such lines and chunks of several lines are compared byte by byte across all documents, and only
+the first of equal ones stays.
 """
 
 from __future__ import annotations
@@ -24,18 +25,39 @@ def line_chunks(text: str) -> list[list[str]]:
     """The lines of a text in chunks; joined again by line ends they give the text."""
     chunks, own, before = [], [], 0
     for line in text.split("\n"):
+        long = len(line) >= 2 * PASSAGE_WORDS - 1 and len(line.split()) >= PASSAGE_WORDS
+        if long and own:
+            chunks.append(own)
+            own = []
         own.append(line)
         here = crc32(line.encode())
-        if (here ^ before * 31) * 0x9E3779B1 % (1 << 32) >> 8 < (1 << 24) / LINES:
+        if long or (here ^ before * 31) * 0x9E3779B1 % (1 << 32) >> 8 < (1 << 24) / LINES:
             chunks.append(own)
             own = []
         before = here
     return [*chunks, own] if own else chunks
 
 
-def _compared(chunk: list[str]) -> bool:
-    """Several lines that aren't blank, or one long one."""
-    return sum(map(bool, map(str.strip, chunk))) > 1 or sum(len(line.split()) for line in chunk) >= PASSAGE_WORDS
+def _is_passage(lines: list[str]) -> bool:
+    """Several lines, or one long one."""
+    return len(lines) > 1 or sum(len(line.split()) for line in lines) >= PASSAGE_WORDS
+
+
+def compared_chunks(text: str) -> Iterator[tuple[int, str]]:
+    """Number of each chunk, and what must repeat for it to go.
+
+    That is the chunk itself. For a short line alone it is the line with a digest of the next line that isn't blank.
+    """
+    chunks, below = line_chunks(text), ""
+    found = []
+    for place in range(len(chunks) - 1, -1, -1):
+        solid = [line for line in chunks[place] if line.strip()]
+        if _is_passage(solid):
+            found.append((place, "\n".join(chunks[place])))
+        elif solid and below:
+            found.append((place, "\n".join([*chunks[place], blake2b(below.encode(), digest_size=16).hexdigest()])))
+        below = solid[0] if solid else below
+    return reversed(found)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,11 +65,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for low in range(0, batch.num_rows, 256):
             part, rows, places, chunks = batch.slice(low, 256), [], [], []
             for row, text in enumerate(part.column(2)):
-                for place, chunk in enumerate(line_chunks(text.as_py() or "")):
-                    if _compared(chunk):
-                        rows.append(row)
-                        places.append(place)
-                        chunks.append("\n".join(chunk))
+                for place, chunk in compared_chunks(text.as_py() or ""):
+                    rows.append(row)
+                    places.append(place)
+                    chunks.append(chunk)
             keys = [part.column(c).take(pa.array(rows, pa.int64())) for c in (0, 1)]
             names = [blake2b(c.encode(), digest_size=16).digest() for c in chunks]
             columns = [*keys, pa.array(places, pa.int64()), pa.array(names, pa.binary()), pa.array(chunks, pa.string())]
