@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tillroll.llm.html_text import extract_text, trained_model
+from tillroll.llm.html_text import extract_text, main_text, trained_model
 from tillroll.llm.page_blocks import leaf_blocks
 from tillroll.llm.sample_pages import labelled_pages
 from tillroll.llm.vector_search import nearest_vectors
@@ -20,6 +20,14 @@ def test_labels_of_unseen_pages():
     assert wrong <= 0.01 * blocks
 
 
+def test_paragraphs_in_plain_divs():
+    # A made-up page without paragraph tags.
+    body = "<div>The plan goes ahead next year, most members said.</div><div>They meet again in May.</div><div>The end</div>"
+    html = f"<div id=menu><a href=1>Home</a> | <a href=2>About</a></div><div id=content>{body}</div><div id=footer>Contact</div>"
+    text = "The plan goes ahead next year, most members said.\nThey meet again in May.\nThe end"
+    assert main_text(html, trained_model()) == text
+
+
 def test_page_text(spark):
     article = "<article><h1>A  title</h1><p>First\n line &amp; &eacute;<br>more &lt;b&gt;.<p><b>Short<script>var x='<p>'</script></b></article>"
     html = f"<html><title>t</title><nav><ul><li><a href='/'>Home</a></ul></nav>{article}<div class=comments><p>Nice one!</p></div><footer>&copy; me</footer>"

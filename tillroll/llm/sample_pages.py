@@ -45,7 +45,8 @@ MAIN = (
     '<section>|</section>', '<div>|</div>',
 )
 TEXT = ("<p>{s}</p>", "<p>{s} {s} {s}</p>", "<p>{w}.</p>", "<p><b>{w}<br>", "<h2>{w}</h2>", "<ul><li>{s}</li><li>{w}</li></ul>",
-        "<blockquote>{s}</blockquote>", "<p>{s} <a href='/x'>{w}</a> {s}</p>", "<table><tr><td>{w}</td><td>{s}</td></tr></table>", "<pre>{w}</pre>")
+        "<blockquote>{s}</blockquote>", "<p>{s} <a href='/x'>{w}</a> {s}</p>", "<table><tr><td>{w}</td><td>{s}</td></tr></table>", "<pre>{w}</pre>",
+        "<div>{s}</div>", "<div>{s} {s} {s}</div>")
 
 
 def labelled_pages(number: int = 500, seed: int = 1) -> list[str]:
@@ -71,7 +72,7 @@ def labelled_pages(number: int = 500, seed: int = 1) -> list[str]:
     for _ in range(number):
         before, after = rng.choices(FURNITURE, k=rng.randint(1, 4)), rng.choices(FURNITURE, k=rng.randint(0, 3))
         opened, closed = rng.choice(MAIN).split("|")
-        main = ["<h1>{w}</h1>"] * (rng.random() < 0.8) + rng.choices(TEXT, weights=(6, 6, 3, 1, 2, 1, 1, 2, 1, 1), k=rng.randint(1, 14))
+        main = ["<h1>{w}</h1>"] * (rng.random() < 0.8) + rng.choices(TEXT, weights=(6, 6, 3, 1, 2, 1, 1, 2, 1, 1, 1, 1), k=rng.randint(1, 14))
         inner = [fill(x, "M") for x in main]
         if rng.random() < 0.3:
             inner.insert(rng.randint(1, len(inner)), fill(rng.choice(FURNITURE[6:]), "B"))
