@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -27,8 +26,6 @@ def spark():
         .config("spark.driver.memory", "6g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -27,7 +27,7 @@ ODD_NAMES = [
     "member_baskets", "member_history", "item_pair_counts", "visit_pair_counts",
     "basket_item_frequency", "item_tokens", "visit_rules_report", "member_itemsets",
     "section_sales", "section_plan", "monthly_sales_trend", "top_item_heatmap",
-    "basket_size_distribution", "rule_lift_report",
+    "basket_size_distribution", "rule_lift_report", "rule_backtest",
 ]
 
 

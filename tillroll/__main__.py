@@ -3,7 +3,8 @@
 Runs one job over a folder of ``<table>.parquet`` tables.  With ``--out``
 the result is written as Parquet; otherwise ``--show`` rows are printed.
 The main job, ``visit_rules_report``, mines visit baskets for association
-rules.  ``store_layout_report --out`` writes all layout tables.  ``promotion_stream``
+rules.  ``store_layout_report --out`` writes all layout tables, ``member_segments --out``
+the members and the profiles of their segments.  ``promotion_stream``
 takes a folder of till files, and runs until stopped: it appends lines with their
 promotions to PATH/table, and resumes there when started again.
 """
@@ -16,6 +17,7 @@ import sys
 
 from tillroll.jobs import JOBS
 from tillroll.plans.layout import deliver_store_layout
+from tillroll.plans.planning import deliver_member_segments
 from tillroll.session import build_session
 from tillroll.streaming.feed import start_promotions
 
@@ -38,8 +40,9 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("promotion_stream needs --out")
         start_promotions(spark, args.tables, f"{args.out}/table", f"{args.out}/checkpoint").awaitTermination()
         return 0
-    if args.job == "store_layout_report" and args.out:
-        deliver_store_layout(spark, args.tables, args.out)
+    deliver = {"store_layout_report": deliver_store_layout, "member_segments": deliver_member_segments}.get(args.job)
+    if deliver and args.out:
+        deliver(spark, args.tables, args.out)
         return 0
     df = JOBS[args.job](spark, args.tables)
     if args.out:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.plans import baskets, layout, purchases, recommend, visit_rules
+from tillroll.plans import baskets, layout, planning, purchases, recommend, visit_rules
 
 JOBS = {
     name: getattr(module, name)
@@ -27,7 +27,7 @@ JOBS = {
                 "top_item_pairs", "visit_pair_counts", "basket_item_frequency", "visit_itemsets",
                 "visit_rules", "rule_count", "member_itemsets", "member_rules",
                 "category_visit_rules", "season_visit_rules", "member_rule_suggestions",
-                "basket_size_distribution", "rule_lift_report",
+                "basket_size_distribution", "rule_lift_report", "rule_backtest",
             ),
         ),
         (
@@ -42,6 +42,7 @@ JOBS = {
             layout,
             ("store_layout_report", "itemset_priority", "priority_placement", "rule_recommendations"),
         ),
+        (planning, ("category_demand_forecast", "member_segments", "segment_profiles")),
         (visit_rules, ("visit_rules_report",)),
     )
     for name in names

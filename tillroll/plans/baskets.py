@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import SEASONS
 from tillroll.operators import baskets as bk
-from tillroll.operators import enrich, mining, pairs, sequences
+from tillroll.operators import backtest, enrich, mining, pairs, sequences
 from tillroll.operators.enrich import ITEM
 from tillroll.session import materialize
 from tillroll.sources.tables import purchases_in, taxonomy_in
@@ -52,6 +52,11 @@ def next_visit_rules(spark: SparkSession, tables: str) -> DataFrame:
     return sequences.next_visit_rules(_lines(spark, tables), VISIT_SUPPORT, VISIT_CONFIDENCE)
 
 
+def rule_backtest(spark: SparkSession, tables: str, start: str = "2016-01-01") -> DataFrame:
+    """Visit rules from before `start`, and how they did since."""
+    return backtest.rule_backtest(bk.visit_baskets(_lines(spark, tables)), start, VISIT_SUPPORT, VISIT_CONFIDENCE)
+
+
 def item_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Repeat-weighted item pair counts within each member's whole history."""
     return pairs.pair_counts(_lines(spark, tables), bk.MEMBER_KEYS)
