@@ -22,7 +22,12 @@ from tillroll.operators.joins import checked_broadcast
 
 RUN_WORDS = 5
 RADIUS = 15
-_WINDOW = ["doc_id", "version", "first", "size"]  # version: hash of the text, for rows that repeat an id
+_WINDOW = ["doc", "first", "size"]
+
+
+def _key(name: str) -> Column:
+    """An id with the hash of its text, for rows that repeat an id. In a struct, null ids are equal too."""
+    return F.struct(name, F.xxhash64("text").alias("version"))
 
 
 def _words(text: Column) -> Column:
@@ -55,29 +60,20 @@ def _byte(number: int) -> Column:
     return F.shiftright("print", 8 * number).bitwiseAND(255).cast("int")
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
-    """Documents that hold a passage similar to a benchmark item, with the items they hold.
-
-    `docs` has `doc_id` and `text`, `benchmark` has `item_id` and `text`; other columns are ignored.
-    Similar: the runs of five words in the passage and the item, counted as often as they occur,
-    overlap by `percent` or more (sum of the smaller counts over sum of the larger). Returns
-    `doc_id`, `item_id` and `similarity`, the best of the document's passages. Texts under five
-    words, empty or null have no runs: such documents hold nothing, such items are in no document.
-    Repeated documents and items give one row for each pair of ids.
-    """
-    item_runs = saved(
-        _runs(benchmark.select("item_id", _words(F.col("text")).alias("words")), "item_id").drop("words"), "items"
-    )
-    item_prints = _fingerprints(item_runs, "item_id").withColumnRenamed("n", "item_n")
-    layouts = item_runs.join(item_prints.select("item_id", "item_n"), "item_id")
+def _passages(docs: DataFrame, benchmark: DataFrame, percent: int) -> DataFrame:
+    """`doc`, `item` (see `_key`) and `similarity` of every window that is similar to an item."""
+    items = benchmark.select(_key("item_id").alias("item"), _words(F.col("text")).alias("words")).distinct()
+    item_runs = saved(_runs(items, "item").drop("words"), "items")
+    item_prints = _fingerprints(item_runs, "item").withColumnRenamed("n", "item_n")
+    layouts = item_runs.join(item_prints.select("item", "item_n"), "item")
     layouts = layouts.select("run", F.col("at").alias("offset"), F.col("item_n").cast("int").alias("size")).distinct()
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), _words(F.col("text")).alias("words"))
+    texts = docs.select(_key("doc_id").alias("doc"), _words(F.col("text")).alias("words"))
     first = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
     windows = (
-        _runs(texts, "doc_id", "version")
+        _runs(texts, "doc")
         .join(checked_broadcast(layouts), "run")
-        .select("doc_id", "version", first.alias("first"), "size", "words")
+        .select("doc", first.alias("first"), "size", "words")
         .select(*_WINDOW, F.slice("words", F.col("first") + 1, F.col("size") + RUN_WORDS - 1).alias("words"))
         .distinct()
     )
@@ -86,32 +82,44 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
 
     near = [F.struct(F.lit(k).alias("part"), _byte(k).alias("value")) for k in range(8)]
     flips = F.array(F.lit(0), *(F.lit(1 << b) for b in range(8)))
-    probes = item_prints.select("item_id", "item_n", F.col("print").alias("item_print"), F.explode(F.array(*near)).alias("b"))
-    probes = probes.select("item_id", "item_n", "item_print", "b.part", "b.value", F.explode(flips).alias("flip"))
+    probes = item_prints.select("item", "item_n", F.col("print").alias("item_print"), F.explode(F.array(*near)).alias("b"))
+    probes = probes.select("item", "item_n", "item_print", "b.part", "b.value", F.explode(flips).alias("flip"))
     probes = probes.withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
     candidates = (
         prints.select(*_WINDOW, "n", "print", F.explode(F.array(*near)).alias("b"))
         .select(*_WINDOW, "n", "print", "b.part", "b.value")
         .join(checked_broadcast(probes), ["part", "value"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select(*_WINDOW, "n", "item_id", "item_n")
+        .select(*_WINDOW, "n", "item", "item_n")
         .distinct()
     )
 
     counted = window_runs.groupBy(*_WINDOW, "run").agg(F.count("*").alias("here"))
-    wanted = item_runs.groupBy("item_id", "run").agg(F.count("*").alias("there"))
+    wanted = item_runs.groupBy("item", "run").agg(F.count("*").alias("there"))
     common = (
         candidates.join(counted, _WINDOW)
-        .join(checked_broadcast(wanted), ["item_id", "run"])
-        .groupBy(*_WINDOW, "item_id", "n", "item_n")
+        .join(checked_broadcast(wanted), ["item", "run"])
+        .groupBy(*_WINDOW, "item", "n", "item_n")
         .agg(F.sum(F.least("here", "there")).alias("common"))
     )
     union = F.col("n") + F.col("item_n") - F.col("common")
-    return (
-        common.where(100 * F.col("common") >= percent * union)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.col("common") / union).alias("similarity"))
-    )
+    similar = common.where(100 * F.col("common") >= percent * union)
+    return similar.select("doc", "item", (F.col("common") / union).alias("similarity"))
+
+
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
+    """Documents that hold a passage similar to a benchmark item, with the items they hold.
+
+    `docs` has `doc_id` and `text`, `benchmark` has `item_id` and `text`; other columns are ignored.
+    Similar: the runs of five words in the passage and the item, counted as often as they occur,
+    overlap by `percent` or more (sum of the smaller counts over sum of the larger). Returns
+    `doc_id`, `item_id` and `similarity`, the best of the document's passages. Texts under five
+    words, empty or null have no runs: such documents hold nothing, such items are in no document.
+    Repeated documents and items give one row for each pair of ids; an id with several texts holds,
+    or is held, where one of them does.
+    """
+    found = _passages(docs, benchmark, percent)
+    return found.groupBy("doc.doc_id", "item.item_id").agg(F.max("similarity").alias("similarity"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
