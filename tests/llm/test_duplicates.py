@@ -78,6 +78,16 @@ def test_repeated_rows_and_empty_table(spark):
     assert {r.doc_id for r in drop_near_duplicates(df).collect()} == {1}
 
 
+def test_one_row_of_each_group_stays(spark):
+    text, near = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}" for i in range(58))
+    lone = " ".join(f"v{i}" for i in range(60))
+    rows = [(1, text), (1, text), (2, near), (2, "unique"), (None, near), (None, lone), (None, lone + " x"), (3, None), (3, "")]
+    left = drop_near_duplicates(spark.createDataFrame([(*r, "") for r in rows], SCHEMA)).collect()
+    left = [(r.doc_id, r.text) for r in left]
+    assert sum(r in left for r in [(None, lone), (None, lone + " x")]) == 1 and len(left) == 5
+    assert {(1, text), (2, "unique"), (3, None), (3, "")} <= set(left)
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     common, own = mix(rng.integers(0, 1 << 60, 800)), mix(rng.integers(0, 1 << 60, (2, 100)))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.rows import row_key
 from tillroll.llm.store import saved
 from tillroll.operators.joins import checked_broadcast
 
@@ -25,11 +26,6 @@ RADIUS = 15
 _WINDOW = ["doc", "first", "size"]
 
 
-def _key(name: str) -> Column:
-    """An id with the hash of its text, for rows that repeat an id. In a struct, null ids are equal too."""
-    return F.struct(name, F.xxhash64("text").alias("version"))
-
-
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
@@ -61,14 +57,14 @@ def _byte(number: int) -> Column:
 
 
 def _passages(docs: DataFrame, benchmark: DataFrame, percent: int) -> DataFrame:
-    """`doc`, `item` (see `_key`) and `similarity` of every window that is similar to an item."""
-    items = benchmark.select(_key("item_id").alias("item"), _words(F.col("text")).alias("words")).distinct()
+    """`doc`, `item` (see `row_key`) and `similarity` of every window that is similar to an item."""
+    items = benchmark.select(row_key("item_id").alias("item"), _words(F.col("text")).alias("words")).distinct()
     item_runs = saved(_runs(items, "item").drop("words"), "items")
     item_prints = _fingerprints(item_runs, "item").withColumnRenamed("n", "item_n")
     layouts = item_runs.join(item_prints.select("item", "item_n"), "item")
     layouts = layouts.select("run", F.col("at").alias("offset"), F.col("item_n").cast("int").alias("size")).distinct()
 
-    texts = docs.select(_key("doc_id").alias("doc"), _words(F.col("text")).alias("words"))
+    texts = docs.select(row_key("doc_id").alias("doc"), _words(F.col("text")).alias("words"))
     first = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
     windows = (
         _runs(texts, "doc")
@@ -123,6 +119,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
-    """`docs` without the documents that hold a passage similar to a benchmark item."""
-    found = find_benchmark_passages(docs, benchmark, percent).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """`docs` without the rows whose text holds a passage similar to a benchmark item."""
+    found = _passages(docs, benchmark, percent).select(F.col("doc").alias("own_key")).distinct()
+    return docs.join(found, row_key() == F.col("own_key"), "left_anti")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.groups import UnionFind, group_links
+from tillroll.llm.rows import row_key
 from tillroll.llm.store import saved
 from tillroll.llm.superminhash import band_keys, signatures
 from tillroll.llm.words import mix, pieces, shingle_sets, word_hashes
@@ -170,6 +171,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """`docs` with one document of each near-duplicate group (that with the smallest doc_id)."""
-    dropped = near_duplicates(docs, words, percent).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """`docs` with one row of each near-duplicate group: that with the smallest doc_id, null last.
+
+    Rows without words are in no group, and all stay.
+    """
+    key = F.struct(F.isnull("doc_id").alias("no_id"), row_key().alias("row"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), words, percent).where("n_shingles > 0")
+    keys = groups.groupBy(F.col("doc_id.row").alias("own_key")).agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    keys = saved(keys.where("not kept or n > 1"), "copies")
+    repeated = saved(keys.where("kept").select("own_key"), "repeated")
+    same = row_key() == F.col("own_key")
+    once = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(keys, same, "left_anti").unionByName(once)
