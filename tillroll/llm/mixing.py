@@ -3,7 +3,8 @@
 A source's target is a number of times its size. The whole part of that is whole copies of all its
 documents. The rest is a fixed-size sample: every document draws a uniform number U, and those with
 the smallest (U / (1 - U)) / (P / (1 - P)) are taken, P being the inclusion probability, until
-their words fill the rest of the target.
+their words fill the rest of the target. The odds P / (1 - P) are in proportion to a document's words,
+so that the sample prefers whole articles to scraps.
 
 A source's order is cut by sums over fixed ranges of that ratio, so that only the few documents around the
 cut are ever ordered together, however large the source is.
@@ -68,8 +69,7 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2
     `docs` has `doc_id`, `source` and `text`; `weights` has `source` and `weight`. See
     `source_targets` for the targets. Returns one row per input row: `doc_id`, `draw` (a hash of id
     and text, the same in every run), `size` (words), `source_size`, `target`, `copies` and `taken`
-    (words, copies counted). Null or empty texts have size 0 and are taken only as whole copies or
-    where they fall before the cut. Rows equal in id and text share their draw, and so their copies.
+    (words, copies counted). Null or empty texts have size 0 and are taken only as whole copies. Rows equal in id and text share their draw, and so their copies.
     A source without words has target 0.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
@@ -77,10 +77,13 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     part = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("whole", F.floor(part)).withColumn("odds", (part - F.col("whole")) / (1 - part + F.col("whole")))
+    means = sized.where("size > 0").groupBy(F.col("source").alias("own_source")).agg(F.avg("size").alias("mean_size"))
+    targets = targets.join(means, F.col("source").eqNullSafe(F.col("own_source")), "left").drop("own_source")
     targets = saved(targets, "targets").withColumnRenamed("source", "own_source")
 
     uniform = (F.shiftrightunsigned("draw", 11).cast("double") + 0.5) / float(1 << 53)
-    ratio = F.when(F.col("odds") > 0, uniform / (1 - uniform) / F.col("odds"))
+    odds = F.col("odds") * F.col("size") / F.col("mean_size")
+    ratio = F.when(odds > 0, uniform / (1 - uniform) / odds)
     ordered = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("own_source")))
         .drop("own_source")
