@@ -15,11 +15,14 @@ from tillroll.llm.html_text import extract_text
 from tillroll.llm.line_dedup import drop_repeated_passages
 from tillroll.llm.mixing import cycled_weights, mix
 from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.sharding import even_shards, shard_documents
 from tillroll.llm.store import new_folder
+from tillroll.llm.token_alignment import align_tokenizers
 from tillroll.llm.token_counts import count_tokens
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.toxicity import toxicity
 from tillroll.llm.url_filter import judge_urls
+from tillroll.llm.vector_codes import compress_vectors
 from tillroll.llm.vector_search import nearest_vectors
 
 END_OF_DOCUMENT = 2
@@ -92,3 +95,23 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents by runs of four words."""
     return near_duplicates(corpus_table(spark, folder, "documents"), words=4)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four codebook entries, with its error."""
+    return compress_vectors(corpus_table(spark, folder, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(
+        corpus_table(spark, folder, "documents"),
+        os.path.join(tokenizers, "byte_bpe_50k.json"),
+        os.path.join(tokenizers, "piece_bpe_32k.model"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document among 16 shards, and its shard among 17."""
+    return shard_documents(corpus_table(spark, folder, "documents"), even_shards(16), even_shards(17))
