@@ -33,7 +33,8 @@ from tillroll.llm.store import saved
 from tillroll.llm.subwords import _byte_letters
 from tillroll.llm.words import pieces
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
+_CALL = 10_000
 # A space between a character other than a space and a printable ASCII, Latin, Greek or Cyrillic one. Bytes that end in 0x81
 # may be U+2581, which stands for a space in pieces.
 _CUT = re.compile(rb"(?<=[^ \x81]) (?=[!-~\xc3-\xdf])")
@@ -54,44 +55,39 @@ class Aligner:
     def __init__(self, path_a: str, path_b: str):
         self.a = Tokenizer.from_file(path_a)
         self.a.encode_special_tokens = True
-        byte = {letter: b for b, letter in enumerate(_byte_letters())}
         vocabulary = self.a.get_vocab()
-        bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for entry, i in vocabulary.items():
-            bytes_a[i] = bytes(byte.get(letter, 0) for letter in entry)
+        if self.a.normalizer or not vocabulary.keys() >= {*_byte_letters()}:
+            raise ValueError(f"{path_a} can't spell every text byte by byte")
+        size_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        size_a[[*vocabulary.values()]] = [*map(len, vocabulary)]  # one letter for each byte
         self.b = SentencePieceProcessor(model_file=path_b)
-        bytes_b = []
+        self.bytes_b = []
         for i in range(self.b.get_piece_size()):
             piece = self.b.id_to_piece(i)
-            bytes_b.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("\u2581", " ").encode())
+            self.bytes_b.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("\u2581", " ").encode())
             if re.search("[^\u2581]\u2581", piece):
                 raise ValueError(f"{path_b} has a piece that reaches over a space: {piece}")
-        self.bytes = bytes_a, bytes_b
-        self.sizes = [np.array([len(token) for token in tokens]) for tokens in self.bytes]
+        self.sizes = size_a, np.array([*map(len, self.bytes_b)])
         # How an id is written inside a group and at the end of its half.
-        self.written = [f"{i}{mark}" for tokens, marks in zip(self.bytes, (",|", ",;")) for mark in marks for i in range(len(tokens))]
+        self.written = [f"{i}{mark}" for sizes, marks in zip(self.sizes, (",|", ",;")) for mark in marks for i in range(len(sizes))]
 
     def align(self, chunks: list[bytes]) -> Aligned:
         """Tokens of different chunks, each with a space before it."""
         texts = [chunk.decode() for chunk in chunks]
-        found = (
-            [e.ids for e in self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)],
-            self.b.encode(texts, num_threads=1),
-        )
+        # Many chunks a call: the library spends more on a call than on a chunk. Where tokens end tells them apart again.
+        joined = (" " + " ".join(texts[i : i + _CALL]) for i in range(0, len(texts), _CALL))
+        a = np.fromiter(chain.from_iterable(self.a.encode_batch_fast([t], add_special_tokens=False)[0].ids for t in joined), np.int64)
+        found_b = self.b.encode(texts, num_threads=1)
+        b = np.fromiter(chain.from_iterable(found_b), np.int64)
         own_size = np.array([len(chunk) + 1 for chunk in chunks], np.int64)
-        count = np.array([list(map(len, ids)) for ids in found], np.int64).reshape(2, -1)
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in found)
-        good = np.ones(len(chunks), bool)
-        text = b" " + b" ".join(chunks) if chunks else b""
-        for ids, n, tokens, sizes in zip((a, b), count, self.bytes, self.sizes):
-            spelled = b"".join([tokens[i] for i in ids.tolist()])
-            size = _sums(sizes[ids], np.cumsum(n))
-            if spelled != text or (size != own_size).any():
-                starts = np.cumsum(size) - size
-                each = (spelled[i : i + k] for i, k in zip(starts.tolist(), size.tolist()))
-                good &= np.fromiter((own == b" " + chunk for own, chunk in zip(each, chunks)), bool, len(chunks))
-        a, b = (ids[np.repeat(good, n)] for ids, n in zip((a, b), count))
-        count = count * good
+        n_a = np.diff(np.searchsorted(np.cumsum(self.sizes[0][a]), np.cumsum(own_size), "right"), prepend=0)
+        n_b = np.fromiter(map(len, found_b), np.int64, len(chunks))
+
+        size = _sums(self.sizes[1][b], np.cumsum(n_b))
+        spelled, ends = b"".join([self.bytes_b[i] for i in b.tolist()]), np.cumsum(size).tolist()
+        own = (spelled[first:last] for first, last in zip([0, *ends], ends))
+        good = np.fromiter((x == b" " + chunk for x, chunk in zip(own, chunks)), bool, len(chunks))
+        a, b, count = a[np.repeat(good, n_a)], b[np.repeat(good, n_b)], np.stack((n_a, n_b)) * good
 
         # All chunks as one run of bytes: where tokens end, where both sides do, and where either does.
         end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
@@ -104,8 +100,8 @@ class Aligner:
         # In writing, a group's tokens of A stand before those of B.
         group_a, group_b = np.searchsorted(both, end_a), np.searchsorted(both, end_b)
         ids = np.empty(len(a) + len(b), np.int64)
-        ids[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = a + len(self.bytes[0]) * last_a
-        ids[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = b + 2 * len(self.bytes[0]) + len(self.bytes[1]) * last_b
+        ids[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = a + len(self.sizes[0]) * last_a
+        ids[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = b + 2 * len(self.sizes[0]) + len(self.sizes[1]) * last_b
         written, ends = [self.written[i] for i in ids.tolist()], np.cumsum(count.sum(axis=0)).tolist()
         groups = ["".join(written[first:last]) for first, last in zip([0, *ends], ends)]
         return Aligned(good, np.stack((*count, *numbers)), groups, links)
