@@ -128,14 +128,26 @@ _BLOCK = pa.schema(
         "a": pa.list_(pa.int32()),
         "b": pa.list_(pa.int32()),
         "documents": pa.list_(pa.int64()),
-        **dict.fromkeys(("chunks", "chunk_ends", "links", "link_ends"), pa.binary()),
+        **dict.fromkeys(("chunks", "n_chunks", "links", "n_links"), pa.binary()),
     }
 )
 _MEASURES = pa.schema([*_TEXT, *(pa.field(name, pa.int64()) for name in ("n", "n_best", "count_sum"))])
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers from 0 in as few bytes each as the largest needs; the first byte says how many."""
+    kind = np.min_scalar_type(values.max(initial=0))
+    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    data = data.as_buffer()
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+
+
 def _align_block(texts: list[str], copies: np.ndarray, aligner: Aligner) -> dict:
-    """One row of _BLOCK. `chunks` numbers the chunks of all texts in turn, `links` the pairs of all numbered chunks."""
+    """One row of _BLOCK. `chunks` numbers the chunks of all texts in turn, `links` the pairs of all numbered chunks;
+    `n_chunks` and `n_links` say how many belong to each."""
     cut = [_CUT.split(text.encode()) for text in texts]
     number: dict[bytes, int] = {}
     chunks = np.array([number.setdefault(chunk, len(number)) for own in cut for chunk in own], np.int32)
@@ -171,10 +183,10 @@ def _align_block(texts: list[str], copies: np.ndarray, aligner: Aligner) -> dict
         "a": pairs >> 32,
         "b": pairs & 0xFFFFFFFF,
         "documents": documents,
-        "chunks": chunks.tobytes(),
-        "chunk_ends": chunk_ends.tobytes(),
-        "links": links.astype(np.int32).tobytes(),
-        "link_ends": link_ends.tobytes(),
+        "chunks": _packed(chunks),
+        "n_chunks": _packed(size),
+        "links": _packed(links),
+        "n_links": _packed(n_links),
     }
 
 
@@ -187,13 +199,12 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def _measure(block: pa.Table) -> pa.Table:
     """Measures of a block's texts, from the corpus-wide counts of its pairs."""
     row = {name: block[name][0] for name in block.column_names}
-    places = {name: np.frombuffer(row[name].as_buffer(), np.int64) for name in ("chunk_ends", "link_ends")}
-    chunks, links = (np.frombuffer(row[name].as_buffer(), np.int32) for name in ("chunks", "links"))
+    chunks, n_chunks, links, n_links = (_unpacked(row[name]) for name in ("chunks", "n_chunks", "links", "n_links"))
     totals = row["totals"].values
     measures = []
     for value in ("best", "total"):
-        of_chunks = _sums(totals.field(value).to_numpy(zero_copy_only=False).astype(np.int64)[links], places["link_ends"])
-        measures.append(pa.array(_sums(of_chunks[chunks], places["chunk_ends"])))
+        of_chunks = _sums(totals.field(value).to_numpy(zero_copy_only=False).astype(np.int64)[links], np.cumsum(n_links))
+        measures.append(pa.array(_sums(of_chunks[chunks], np.cumsum(n_chunks))))
     return pa.Table.from_arrays([*row["texts"].values.flatten(), row["n"].values, *measures], schema=_MEASURES)
 
 
