@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from functools import partial
+
+from pyspark.sql import functions as F
 
 from tillroll.sources.tables import PURCHASE_SCHEMA, purchases_in, read_purchases, write_purchases_csv
-from tillroll.streaming.feed import read_purchase_stream
+from tillroll.streaming import feed
 
 # Names made up to hold what CSV files trip over.
-NAMES = ['pan 12" steel', 'a "big", one', "tail\\", "two\nlines", "car\rriage", "a\r\nb", "  spaced  ", "", None, "null", "NULL", '"', '""', "é", "é", "\\N", "#x", "'", ",", "\\\""]
+NAMES = ['pan 12" steel', 'a "big", one', "tail\\", "two\nlines", "car\rriage", "a\r\nb", "  spaced  ", "", None, "null", "NULL", '"', '""', "é", "é", "\\N", "#x", "'", ",", "\\\"", "\0", "\0\0", "a\0", " ", "\n"]
 
 
 def _lines(spark, names):
@@ -36,12 +39,24 @@ def test_jobs_read_csv(spark):
         spark.conf.unset("tillroll.purchases.format")
 
 
-def test_stream_reads_quoted_texts(spark):
-    folder = tempfile.mkdtemp(prefix="csv-test-")
-    names = [n for n in NAMES[:3]]
-    write_purchases_csv(_lines(spark, names), f"{folder}/files")
-    query = read_purchase_stream(spark, f"{folder}/files").writeStream.format("memory").queryName("quoted").trigger(availableNow=True).start()
+def _drain(query) -> None:
     query.awaitTermination()
-    rows = spark.table("quoted").collect()
-    assert sorted(r.item_description for r in rows) == sorted(names)
-    assert {r.year for r in rows} == {2015}
+    assert query.exception() is None
+
+
+def test_streams_keep_every_text_once(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    files = f"{folder}/files"
+    write_purchases_csv(_lines(spark, NAMES * 2).withColumn("purchase_date", F.lit("2015-02-28")).repartition(3), files)
+    run = {"trigger": {"availableNow": True}, "max_files_per_trigger": 1}
+    for name, start in {
+        "promotions": feed.start_promotions,
+        "unlabelled": partial(feed.start_promotions, label=False),
+        "audit": feed.start_null_audit,
+    }.items():
+        _drain(start(spark, files, f"{folder}/{name}", f"{folder}/{name}-progress", **run))
+        rows = feed.read_sink(spark, f"{folder}/{name}").collect()
+        assert Counter(r.item_description for r in rows) == Counter(NAMES * 2)  # the month is null, so all are audited
+        assert {r.day_of_week for r in rows} <= {5, 7}
+    _drain(feed.start_promotion_counts(spark, files, f"{folder}/counts", f"{folder}/counts-progress", **run))
+    assert sum(r.n for r in feed.read_running_counts(spark, f"{folder}/counts").collect()) == 2 * len(NAMES)

@@ -8,7 +8,7 @@ into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,25 +72,35 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Read in place of "", which would otherwise be taken for a null.
-_EMPTY_TEXT = "\0"
+# Read in place of "", which would otherwise be taken for a null. Written texts of nothing but this character get one more.
+EMPTY_MARK = "\0"
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": EMPTY_MARK}
+
+
+def _texts(rows: DataFrame) -> list[str]:
+    return [f.name for f in rows.schema if isinstance(f.dataType, T.StringType)]
+
+
+def unmark_texts(rows: DataFrame) -> DataFrame:
+    """Texts as they were before `csv_writer` wrote them, of rows read with ``READ_OPTIONS``."""
+    return rows.withColumns({c: F.regexp_replace(c, r"\A\x00(\x00*)\z", "$1") for c in _texts(rows)})
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """Writer of CSV files that the readers here take in exactly: a null is an empty cell, an empty text is ``""``."""
+    rows = rows.withColumns({c: F.regexp_replace(c, r"\A(\x00+)\z", "$1\0") for c in _texts(rows)})
+    return rows.write.format("csv").options(**CSV_OPTIONS, emptyValue='""')
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
-    reader = spark.read.schema(schema)
     if fmt != "csv":
-        return reader.format(fmt).load(path)
-    rows = reader.options(**CSV_OPTIONS, multiLine=True, emptyValue=_EMPTY_TEXT).csv(path)
-    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
-    return rows.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
+        return spark.read.schema(schema).format(fmt).load(path)
+    return unmark_texts(spark.read.schema(schema).options(**READ_OPTIONS).csv(path))
 
 
 def write_purchases_csv(purchases: DataFrame, path: str) -> None:
-    """Purchase lines as CSV files with a header, in the form that `read_purchases` reads exactly.
-
-    A null is an empty cell and an empty text is `""`.
-    """
-    purchases.select(*PURCHASE_COLUMNS).write.options(**CSV_OPTIONS, emptyValue='""').csv(path)
+    """Purchase lines as CSV files with a header, in the form that `read_purchases` reads exactly."""
+    csv_writer(purchases.select(*PURCHASE_COLUMNS)).save(path)
 
 
 def read_purchases(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
