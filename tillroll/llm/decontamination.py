@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.membership import maybe_among
 from tillroll.llm.rows import row_key
 from tillroll.llm.store import saved
 from tillroll.operators.joins import checked_broadcast
@@ -64,15 +65,15 @@ def _passages(docs: DataFrame, benchmark: DataFrame, percent: int) -> DataFrame:
     layouts = item_runs.join(item_prints.select("item", "item_n"), "item")
     layouts = layouts.select("run", F.col("at").alias("offset"), F.col("item_n").cast("int").alias("size")).distinct()
 
+    # Documents' runs leave their words behind, and all but a few that no item has are dropped before the join.
     texts = docs.select(row_key("doc_id").alias("doc"), _words(F.col("text")).alias("words"))
+    shared = _runs(texts, "doc").select("doc", "at", "run").where(maybe_among(item_runs, "run")(F.col("run")))
     first = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-    windows = (
-        _runs(texts, "doc")
-        .join(checked_broadcast(layouts), "run")
-        .select("doc", first.alias("first"), "size", "words")
-        .select(*_WINDOW, F.slice("words", F.col("first") + 1, F.col("size") + RUN_WORDS - 1).alias("words"))
-        .distinct()
-    )
+    laid = saved(shared.join(layouts, "run").select("doc", first.alias("first"), "size").distinct(), "laid")
+    # Only the texts of documents with windows are read into them.
+    texts = texts.where(maybe_among(laid, "doc")(F.col("doc")))
+    inside = F.slice("words", F.col("first") + 1, F.col("size") + RUN_WORDS - 1).alias("words")
+    windows = laid.join(texts.distinct(), "doc").select(*_WINDOW, inside)
     window_runs = saved(_runs(windows, *_WINDOW).select(*_WINDOW, "run"), "windows")
     prints = saved(_fingerprints(window_runs, *_WINDOW), "prints")
 

@@ -63,17 +63,22 @@ def _fit(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.loc[taken, ["source", "doc_id", "draw"]]
 
 
+def _draw(seed: int) -> Column:
+    """A row's random number, the same in every run; with the id, it also tells rows with other texts or sources apart."""
+    return F.xxhash64(F.lit(seed), "doc_id", F.struct("source"), "text")
+
+
 def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 11) -> DataFrame:
     """How often each document goes into a mix of its sources.
 
     `docs` has `doc_id`, `source` and `text`; `weights` has `source` and `weight`. See
-    `source_targets` for the targets. Returns one row per input row: `doc_id`, `draw` (a hash of id
-    and text, the same in every run), `size` (words), `source_size`, `target`, `copies` and `taken`
-    (words, copies counted). Null or empty texts have size 0 and are taken only as whole copies. Rows equal in id and text share their draw, and so their copies.
+    `source_targets` for the targets. Returns one row per input row: `doc_id`, `draw` (a hash of id,
+    source and text, the same in every run), `size` (words), `source_size`, `target`, `copies` and `taken`
+    (words, copies counted). Null or empty texts have size 0 and are taken only as whole copies. Rows equal in id, source and text share
+    their draw, and are taken or left together.
     A source without words has target 0.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = saved(docs.select("doc_id", "source", word_count().alias("size"), draw.alias("draw")), "sizes")
+    sized = saved(docs.select("doc_id", "source", word_count().alias("size"), _draw(seed).alias("draw")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     part = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("whole", F.floor(part)).withColumn("odds", (part - F.col("whole")) / (1 - part + F.col("whole")))
@@ -112,7 +117,7 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2
 
     same = F.col("source").eqNullSafe(F.col("own_source")) & (F.col("range") == F.col("own_range"))
     placed = ordered.join(ranges, same, "left").drop("own_source", "own_range")
-    near = placed.where("near").select("source", "doc_id", "draw", "size", "ratio", "gap").distinct()
+    near = placed.where("near").groupBy("source", "doc_id", "draw", "ratio", "gap").agg(F.sum("size").alias("size"))
     picked = near.groupBy("source").applyInPandas(
         _fit, sized.select("source", "doc_id", "draw").schema
     ).select(F.col("doc_id").alias("own_id"), F.col("draw").alias("own_draw"), F.lit(1).alias("picked"))
@@ -135,6 +140,6 @@ def mixed(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: float =
     """`docs` as the mix takes them: each row as often as `mix` says, with its columns unchanged."""
     copies = mix(docs, weights, share, most, seed).where("copies > 0")
     copies = copies.select(F.col("doc_id").alias("own_id"), F.col("draw").alias("own_draw"), "copies").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.xxhash64(F.lit(seed), "doc_id", "text") == F.col("own_draw"))
+    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (_draw(seed) == F.col("own_draw"))
     repeated = docs.join(copies, same).withColumn("own_draw", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return repeated.select(*(docs[c] for c in docs.columns))

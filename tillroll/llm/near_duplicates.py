@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.groups import UnionFind, group_links
+from tillroll.llm.hot_keys import join_facts
 from tillroll.llm.rows import row_key
 from tillroll.llm.store import saved
 from tillroll.llm.superminhash import band_keys, signatures
@@ -127,7 +128,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = saved(
         sketches.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.count("*").alias("n")),
         "classes",
     )
 
@@ -159,15 +160,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     linked = group_links(links).withColumnRenamed("node", "set_id").join(classes.select("set_id", "doc_id"), "set_id")
     first = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     linked = linked.join(first, "root").select("set_id", "component_id")
-    components = (
-        classes.select("set_id", "doc_id")
-        .join(linked, "set_id", "left")
-        .select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
-    )
+    component = F.coalesce("component_id", "own_id")
+    components = classes.select("set_id", F.col("doc_id").alias("own_id"), "n").join(linked, "set_id", "left")
+    components = saved(components.select("set_id", component.alias("component_id"), "n"), "components")
+    # A third of all documents may be copies of one: their component is brought to them.
+    placed = join_facts(sketches.select("doc_id", "n_shingles", "set_id"), components, "set_id", "n")
     component = F.coalesce("component_id", "doc_id")
-    return sketches.join(components, "set_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
-    )
+    return placed.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
