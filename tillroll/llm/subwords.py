@@ -146,8 +146,11 @@ class TextEncoder:
                 if raw and len(raw.split()) == 1 and raw.decode("utf-8", "ignore").encode() == raw:
                     texts.append(raw.decode())
                     ids.append(i)
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        alone = [(t, i) for t, i, e in zip(texts, ids, found) if e.ids == [i]]
+        alone = []
+        for first in range(0, len(texts), 1000):  # the library's results are large
+            some = texts[first : first + 1000]
+            found = self.library.encode_batch_fast(some, add_special_tokens=False)
+            alone += [(t, i) for t, i, e in zip(some, ids[first:], found) if e.ids == [i]]
         raw, offsets = text_bytes(pa.array([t for t, _ in alone], pa.large_string()))
         hashes = self._hashes(raw, offsets[:-1], offsets[1:])
         order = np.argsort(hashes)

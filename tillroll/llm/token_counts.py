@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tillroll.llm.subwords import encoder
 from tillroll.llm.words import pieces
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:

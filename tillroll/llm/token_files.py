@@ -25,8 +25,8 @@ from tillroll.llm.store import saved
 from tillroll.llm.subwords import encoder
 from tillroll.llm.words import pieces
 
-PIECE_BYTES = 1 << 21
-BLOCK_IDS = 1 << 20
+PIECE_BYTES = 1 << 20
+BLOCK_IDS = 1 << 18
 
 
 def _narrow(ids: np.ndarray) -> bytes:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -60,6 +60,7 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, pa.A
         last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
         yield first, texts[first:last]
         first = last
+    pa.default_memory_pool().release_unused()  # a worker lives on, and shares its executor's memory with others
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
