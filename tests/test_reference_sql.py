@@ -28,6 +28,7 @@ ODD_NAMES = [
     "basket_item_frequency", "item_tokens", "visit_rules_report", "member_itemsets",
     "section_sales", "section_plan", "monthly_sales_trend", "top_item_heatmap",
     "basket_size_distribution", "rule_lift_report", "rule_backtest",
+    "season_visit_rules", "item_sales_shifts", "member_retention",
 ]
 
 

@@ -17,6 +17,7 @@ JOBS = {
                 "month_of_year_sales", "monthly_item_sales", "season_item_sales",
                 "item_season_matrix", "season_share", "season_top_items", "top_item_heatmap",
                 "monthly_sales_trend", "section_plan", "section_sales",
+                "clean_purchases", "unusable_purchases", "item_sales_shifts", "member_retention",
             ),
         ),
         (
@@ -28,6 +29,7 @@ JOBS = {
                 "visit_rules", "rule_count", "member_itemsets", "member_rules",
                 "category_visit_rules", "season_visit_rules", "member_rule_suggestions",
                 "basket_size_distribution", "rule_lift_report", "rule_backtest",
+                "significant_visit_rules",
             ),
         ),
         (

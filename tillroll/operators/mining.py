@@ -17,11 +17,12 @@ Item order inside result arrays is fixed here by sorting them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.enrich import ITEM
@@ -41,49 +42,55 @@ class MiningResult:
 ITEMS_PER_TREE_PARTITION = 250_000
 
 
-def default_partitions(baskets: DataFrame, items_col: str = "items") -> int:
-    """Tree-growing partitions sized from the basket volume, capped by the cluster's cores.
+def default_partitions(baskets: DataFrame, min_support: float, items_col: str = "items") -> int:
+    """Tree-growing partitions, so that each tree gets about the same volume however large the data are.
 
-    FP-Growth copies each basket's prefix once into every partition owning
-    one of its items, so more partitions than cores only adds copies.
+    A partition grows the trees of whole items, so more partitions than there can be frequent items are of no use:
+    at most (items in a mean basket) / ``min_support``.
     """
-    total = baskets.agg(F.sum(F.size(items_col))).collect()[0][0] or 0
-    wanted = -(-int(total) // ITEMS_PER_TREE_PARTITION)
-    return max(1, min(wanted, baskets.sparkSession.sparkContext.defaultParallelism))
+    size = F.coalesce(F.size(items_col), F.lit(0))
+    total, mean = baskets.agg(F.sum(size), F.avg(size)).first()
+    wanted = -(-int(total or 0) // ITEMS_PER_TREE_PARTITION)
+    return max(1, min(wanted, int((mean or 0) / min_support)))
 
 
-def rules_from_itemsets(
-    itemsets: DataFrame, n_baskets: int, min_confidence: float
-) -> DataFrame:
-    """Association rules X -> y from frequent itemsets (items sorted, freq).
+def rule_counts(itemsets: DataFrame) -> DataFrame:
+    """Every rule X -> y within a frequent itemset, with the baskets of both (`n_both`), of X and of y.
 
-    Each itemset of two or more items yields one candidate per item y, with
+    Each itemset of two or more items yields one rule per item y, with
     antecedent X = itemset without y; both X and {y} are frequent (every
     subset of a frequent itemset is), so equi-joins on the sorted item
     arrays fetch their counts.
     """
     cand = itemsets.filter(F.size("items") >= 2).select(
-        F.col("items"), F.col("freq").alias("_f"), F.explode("items").alias("_y")
+        "items", F.col("freq").alias("n_both"), F.explode("items").alias("item")
     )
-    cand = cand.select(
-        F.array_remove("items", F.col("_y")).alias("antecedent"), "_y", "_f"
-    )
-    ante = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_fx"))
+    cand = cand.select(F.array_remove("items", F.col("item")).alias("antecedent"), "item", "n_both")
+    ante = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("n_antecedent"))
     single = itemsets.filter(F.size("items") == 1).select(
-        F.col("items")[0].alias("_y"), F.col("freq").alias("_fy")
+        F.col("items")[0].alias("item"), F.col("freq").alias("n_item")
     )
-    n = F.lit(float(n_baskets))
-    conf = F.col("_f") / F.col("_fx")
+    return cand.join(ante, "antecedent").join(single, "item")
+
+
+def rules_from_itemsets(
+    itemsets: DataFrame, n_baskets: int | Column, min_confidence: float
+) -> DataFrame:
+    """Association rules X -> y from frequent itemsets (items sorted, freq) of ``n_baskets`` baskets.
+
+    ``n_baskets`` may be an expression over the columns of `rule_counts`.
+    """
+    n = (n_baskets if isinstance(n_baskets, Column) else F.lit(n_baskets)).cast("double")
+    conf = F.col("n_both") / F.col("n_antecedent")
     return (
-        cand.join(ante, "antecedent")
-        .join(single, "_y")
+        rule_counts(itemsets)
         .filter(conf >= F.lit(min_confidence))
         .select(
             "antecedent",
-            F.array("_y").alias("consequent"),
+            F.array("item").alias("consequent"),
             conf.alias("confidence"),
-            (conf / (F.col("_fy") / n)).alias("lift"),
-            (F.col("_f") / n).alias("support"),
+            (conf / (F.col("n_item") / n)).alias("lift"),
+            (F.col("n_both") / n).alias("support"),
         )
     )
 
@@ -105,7 +112,7 @@ def mine(
         itemsCol=items_col,
         minSupport=min_support,
         minConfidence=min_confidence,
-        numPartitions=num_partitions or default_partitions(baskets, items_col),
+        numPartitions=num_partitions or default_partitions(baskets, min_support, items_col),
     )
     model = fp.fit(baskets)
     itemsets = materialize(
@@ -158,20 +165,36 @@ def mine_by_group(
     min_confidence: float,
     items_col: str = "items",
 ) -> DataFrame:
-    """Rules mined separately within each value of ``group_col``, each with its own N.
+    """Rules mined separately within each value of ``group_col``, each with its own N, in one fit.
 
     ``groups`` is the (small, fixed) list of group values, such as the four
-    seasons; each group is one distributed FP-Growth fit over its baskets.
+    seasons.  Every item carries a letter for its group, so itemsets never mix
+    groups.  The fit uses the lowest of the groups' thresholds; each group's own
+    threshold is applied to its itemsets afterwards.
     """
-    source = materialize(baskets.select(group_col, items_col))
-    parts = []
-    for g in groups:
-        rules = mine(source.filter(F.col(group_col) == g), min_support, min_confidence, items_col)
-        parts.append(rules.rules.select(F.lit(g).alias(group_col), "*"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    letters = {group: chr(ord("A") + i) for i, group in enumerate(groups)}
+    letter = F.create_map(*(F.lit(x) for pair in letters.items() for x in pair))[F.col(group_col)]
+    source = baskets.where(letter.isNotNull()).select(letter.alias("_group"), items_col)
+    source = materialize(
+        source.select("_group", F.transform(items_col, lambda item: F.concat("_group", item)).alias(items_col))
+    )
+    sizes = {row["_group"]: row["n"] for row in source.groupBy("_group").agg(F.count("*").alias("n")).collect()}
+    sizes = sizes or {"A": 1}
+    lowest = min(math.ceil(min_support * n) for n in sizes.values())
+    # Half a basket below the lowest threshold, which is rounded up again when mining.
+    itemsets = mine(source, (lowest - 0.5) / sum(sizes.values()), 1.0, items_col).itemsets
+    numbers = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))
+    least = F.ceil(F.lit(min_support) * numbers[F.substring(F.col("items")[0], 1, 1)].cast("double"))
+    rules = rules_from_itemsets(
+        itemsets.where(F.col("freq") >= least), numbers[F.substring("item", 1, 1)], min_confidence
+    )
+    names = F.create_map(*(F.lit(x) for group, own in letters.items() for x in (own, group)))
+
+    def plain(column: str) -> Column:
+        return F.transform(column, lambda item: F.substring(item, 2, 1 << 30)).alias(column)
+
+    group = names[F.substring(F.col("consequent")[0], 1, 1)].alias(group_col)
+    return rules.select(group, plain("antecedent"), plain("consequent"), "confidence", "lift", "support")
 
 
 def held_items(member_items: DataFrame, member_col: str = "_m", item_col: str = "_x") -> DataFrame:

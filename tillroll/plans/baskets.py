@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import SEASONS
 from tillroll.operators import baskets as bk
-from tillroll.operators import backtest, enrich, mining, pairs, sequences
+from tillroll.operators import backtest, enrich, mining, pairs, sequences, significance
 from tillroll.operators.enrich import ITEM
 from tillroll.session import materialize
 from tillroll.sources.tables import purchases_in, taxonomy_in
@@ -121,6 +121,13 @@ def rule_lift_report(spark: SparkSession, tables: str) -> DataFrame:
     return mining.rules_above_lift(visit_rules(spark, tables), 1.0)
 
 
+def significant_visit_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Visit rules that chance doesn't explain, at a false discovery rate of 5%."""
+    baskets = materialize(bk.visit_baskets(_lines(spark, tables)))
+    itemsets = mining.mine(baskets, VISIT_SUPPORT, VISIT_CONFIDENCE).itemsets
+    return significance.significant_rules(itemsets, baskets.count(), VISIT_CONFIDENCE)
+
+
 def rule_count(spark: SparkSession, tables: str) -> DataFrame:
     """Number of visit-basket rules."""
     return mining.rule_count(visit_rules(spark, tables))

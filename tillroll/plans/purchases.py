@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import enrich, layout, reports
+from tillroll.operators import cleaning, enrich, layout, reports, trends
 from tillroll.operators.enrich import ITEM
 from tillroll.sources.tables import PURCHASE_COLUMNS, purchases_in, shelf_sections_in, taxonomy_in
 
@@ -138,3 +138,24 @@ def section_plan(spark: SparkSession, tables: str) -> DataFrame:
 def section_sales(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of each planned (section, item)."""
     return reports.section_sales(purchases_in(spark, tables), shelf_sections_in(spark, tables))
+
+
+def clean_purchases(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines fit for basket analysis: one spelling per product, real dates, right calendar columns."""
+    return cleaning.clean_purchases(purchases_in(spark, tables))
+
+
+def unusable_purchases(spark: SparkSession, tables: str) -> DataFrame:
+    """The lines that `clean_purchases` leaves out, unchanged, each with its reason."""
+    return cleaning.unusable_purchases(purchases_in(spark, tables))
+
+
+def item_sales_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    """The month in which each item's share of sales changed most abruptly."""
+    return trends.item_sales_shifts(enrich.with_parsed_date(purchases_in(spark, tables).select("purchase_date", ITEM)))
+
+
+def member_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each month's new members who buy in each later month."""
+    lines = purchases_in(spark, tables).select("member_number", "purchase_date")
+    return trends.member_retention(enrich.with_parsed_date(lines))
