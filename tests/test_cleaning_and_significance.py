@@ -53,7 +53,8 @@ def test_chances_are_exact(case):
 def test_chances_of_large_tables_are_finite():
     # Drawing half of 10^8 where one in a hundred is expected: Chernoff's bound is 10^(-7.01 * 10^7).
     assert -1e8 < log10_tail(10**10, 10**8, 10**8, 5 * 10**7) < -7.01e7
-    assert log10_tail(10**10, 10**8, 10**8, 10**5) == pytest.approx(0, abs=1e-6)
+    # Log-factorials of 10^10 are near 2 * 10^11, of which doubles keep four decimals.
+    assert log10_tail(10**10, 10**8, 10**8, 10**5) == pytest.approx(0, abs=1e-4)
 
 
 def test_coincidences_are_no_rules(spark):
