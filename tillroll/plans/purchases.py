@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, enrich, layout, reports, trends
+from tillroll.operators import categories, cleaning, enrich, layout, reports, trends
 from tillroll.operators.enrich import ITEM
 from tillroll.sources.tables import PURCHASE_COLUMNS, purchases_in, shelf_sections_in, taxonomy_in
 
@@ -75,6 +75,12 @@ def uncategorised_items(spark: SparkSession, tables: str) -> DataFrame:
     return reports.uncategorised_items(purchases_in(spark, tables), taxonomy_in(spark, tables))
 
 
+def category_suggestions(spark: SparkSession, tables: str) -> DataFrame:
+    """A category for every item, learned from other items' taxonomy entries."""
+    lines = purchases_in(spark, tables).select("member_number", "purchase_date", ITEM)
+    return categories.suggest_categories(enrich.with_parsed_date(lines), taxonomy_in(spark, tables))
+
+
 def chronological_purchases(spark: SparkSession, tables: str) -> DataFrame:
     """All lines in order of exported year and month."""
     return reports.chronological(purchases_in(spark, tables))
