@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import SEASONS
 from tillroll.operators import baskets as bk
-from tillroll.operators import backtest, enrich, mining, pairs, sequences, significance
+from tillroll.operators import backtest, completion, enrich, mining, pairs, sequences, significance
 from tillroll.operators.enrich import ITEM
 from tillroll.session import materialize
 from tillroll.sources.tables import purchases_in, taxonomy_in
@@ -170,3 +170,8 @@ def member_rule_suggestions(spark: SparkSession, tables: str) -> DataFrame:
     baskets = materialize(bk.member_baskets(lines))
     rules = mining.mine(baskets, MEMBER_SUPPORT, MEMBER_CONFIDENCE).rules
     return mining.rule_suggestions(owned, rules)
+
+
+def basket_completion(spark: SparkSession, tables: str) -> DataFrame:
+    """Two suggestions for every basket since 2016 without one of its items, learned from the visits before."""
+    return completion.complete_baskets(bk.visit_baskets(_lines(spark, tables)), "2016-01-01")
