@@ -18,6 +18,7 @@ JOBS = {
                 "item_season_matrix", "season_share", "season_top_items", "top_item_heatmap",
                 "monthly_sales_trend", "section_plan", "section_sales",
                 "clean_purchases", "unusable_purchases", "item_sales_shifts", "member_retention",
+                "category_suggestions",
             ),
         ),
         (
@@ -29,7 +30,7 @@ JOBS = {
                 "visit_rules", "rule_count", "member_itemsets", "member_rules",
                 "category_visit_rules", "season_visit_rules", "member_rule_suggestions",
                 "basket_size_distribution", "rule_lift_report", "rule_backtest",
-                "significant_visit_rules",
+                "significant_visit_rules", "basket_completion",
             ),
         ),
         (
