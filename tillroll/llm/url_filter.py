@@ -1,7 +1,7 @@
 """URL verdicts: host and path rules, and gradient-boosted trees where no rule fits.
 
 Built from Spark SQL functions and Spark ML only. The trees see lexical features of the URL, and how often
-URLs under the same domain ending are blocked among the labelled ones.
+other URLs under the same domain ending are blocked among the labelled ones.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tillroll.operators.joins import checked_broadcast
 # Rules are a host and the beginning of a path; the value says what happens to URLs under it.
 Rules = dict[str, str]
 SAMPLE = 20_000  # labelled URLs that the trees learn from, at most
+FOLDS = 5  # a URL that the trees learn from sees its ending's statistics from the other folds
 FEATURES = (
     "length", "host_length", "depth", "digits", "hyphens", "entropy", "parameters", "labels", "fragment", "secure",
     "suffix_blocked", "suffix_seen",
@@ -78,37 +79,44 @@ def _with_features(urls: DataFrame) -> DataFrame:
     )
 
 
-def _vectors(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    joined = urls.join(checked_broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
+def _vectors(urls: DataFrame, suffixes: DataFrame, keys: tuple[str, ...] = ("suffix",)) -> DataFrame:
+    joined = urls.join(checked_broadcast(suffixes), list(keys), "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(joined)
 
 
+def _suffix_features(blocked: Column, seen: Column) -> tuple[Column, Column]:
+    """Block rate of an ending, drawn towards one half by two imaginary URLs, and how often it is seen."""
+    return ((blocked + 1) / (seen + 2)).alias("suffix_blocked"), F.log1p(seen).alias("suffix_seen")
+
+
 def train(labelled: DataFrame, sample: int = SAMPLE) -> tuple[GBTClassificationModel | None, DataFrame]:
     """Trees and domain-ending statistics from `url`, `host`, `path` and `blocked` (0 or 1).
 
-    At most `sample` URLs, picked by hash, train the trees; the statistics cover all labelled URLs. An
-    ending's block rate is drawn towards one half by two imaginary URLs. Without two kinds of labels there
-    are no trees.
+    At most `sample` URLs, picked by hash, train the trees; the statistics cover all labelled URLs. A URL's own label
+    never counts in the statistics that the trees see with it, so an ending seen once tells them nothing. Without two
+    kinds of labels there are no trees.
     """
-    rows = _with_features(labelled)
-    suffixes = rows.groupBy("suffix").agg(
-        ((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_seen")
-    )
-    suffixes = saved(suffixes, "suffixes")
+    rows = _with_features(labelled).withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(FOLDS)))
+    folds = saved(rows.groupBy("suffix", "fold").agg(F.sum("blocked").alias("blocked"), F.count("*").alias("seen")), "suffixes")
+    totals = folds.groupBy("suffix").agg(F.sum("blocked").alias("all_blocked"), F.sum("seen").alias("all_seen"))
+    suffixes = totals.select("suffix", *_suffix_features(F.col("all_blocked"), F.col("all_seen")))
     picked = saved(rows.orderBy(F.xxhash64("url"), "url").limit(sample), "urls")
     if picked.select("blocked").distinct().count() < 2:
         return None, suffixes
+    others = _suffix_features(F.col("all_blocked") - F.col("blocked"), F.col("all_seen") - F.col("seen"))
+    others = folds.join(totals, "suffix").select("suffix", "fold", *others)
     trees = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, stepSize=0.3, seed=5, cacheNodeIds=False)
-    return trees.fit(_vectors(picked, suffixes).select("features", F.col("blocked").cast("double"))), suffixes
+    seen = _vectors(picked, others, ("suffix", "fold"))
+    return trees.fit(seen.select("features", F.col("blocked").cast("double"))), suffixes
 
 
-def judge_urls(pages: DataFrame, rules: Rules, sample: int = SAMPLE) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Rules, sample: int = SAMPLE, examples: DataFrame | None = None) -> DataFrame:
     """Allow or block every page's `url`: by the longest fitting rule, else by the trees.
 
     `rules` maps rules such as `net/` or `example.com/de/` to `allow` or `block`. The trees learn from the URLs that
-    rules decide. Returns `page_id`, `host`, `path`, `rule` (null if none fits), `score` (the trees' probability of
+    rules decide and from `examples`, a table of `url` and `blocked` (0 or 1; rows with a null in either are left out). Returns `page_id`, `host`, `path`, `rule` (null if none fits), `score` (the trees' probability of
     block) and `verdict`, one row per input row. A null URL, or one without `://`, has an empty host and path and is
-    judged like any other. Without labelled URLs of both kinds, the score is 0.5 and what no rule blocks is allowed.
+    judged like any other. An empty table gives no rows. Without labelled URLs of both kinds, the score is 0.5 and what no rule blocks is allowed.
     """
     verdicts = F.create_map(*(F.lit(x) for pair in sorted(rules.items()) for x in pair)) if rules else None
     urls = pages.select("page_id", "url", url_host().alias("host"), url_path().alias("path"))
@@ -116,6 +124,9 @@ def judge_urls(pages: DataFrame, rules: Rules, sample: int = SAMPLE) -> DataFram
     ruled = F.get(F.array(F.lit(None).cast("string")), F.lit(0)) if verdicts is None else F.try_element_at(verdicts, F.col("rule"))
     urls = urls.withColumn("ruled", F.when(F.col("rule").isNotNull(), ruled))
     labelled = urls.where("ruled is not null").select("url", "host", "path", (F.col("ruled") == "block").cast("int").alias("blocked"))
+    if examples is not None:
+        known = examples.where("url is not null and blocked is not null")
+        labelled = labelled.union(known.select("url", url_host(), url_path(), F.col("blocked").cast("int")))
     trees, suffixes = train(labelled, sample)
     scored = _with_features(urls)
     if trees:
