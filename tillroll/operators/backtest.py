@@ -5,23 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.bitsets import count_sets
 from tillroll.operators.enrich import DATE
-from tillroll.operators.mining import contained_itemsets, mine
+from tillroll.operators.mining import mine
 from tillroll.session import materialize
 
 
-def itemset_counts(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
-    """How many of `baskets` (a key `basket`, and `items`) hold each of the sorted `itemsets`: `items`, `n`.
-
-    `itemsets` must hold every prefix of its itemsets, as frequent itemsets do. Itemsets that no basket holds
-    have no row.
-    """
-    items = baskets.select("basket", F.explode("items").alias("item"))
-    held = baskets.select(F.col("basket").alias("_m"), F.col("items").alias("_held"))
-    found = contained_itemsets(items, itemsets, "basket", "item", "items", held=held)
-    return found.groupBy("items").agg(F.count("*").alias("n"))
-
-
 def rule_backtest(visits: DataFrame, start: str, min_support: float, min_confidence: float) -> DataFrame:
     """Rules mined from the visits before the day `start`, with the same measures over the visits from then on.
 
@@ -32,9 +21,9 @@ def rule_backtest(visits: DataFrame, start: str, min_support: float, min_confide
     visits = materialize(visits.where(F.col(DATE).isNotNull()))
     early = F.col(DATE) < F.lit(start).cast("date")
     mined = mine(visits.where(early), min_support, min_confidence)
-    later = visits.where(~early).select(F.struct("member_number", DATE).alias("basket"), "items")
+    later = visits.where(~early)
     total = later.count()
-    counts = materialize(itemset_counts(later, mined.itemsets))
+    counts = materialize(count_sets(later, mined.itemsets))
 
     def count_of(name: str, column: str) -> DataFrame:
         return counts.select(F.col("items").alias(name), F.col("n").alias(column))
