@@ -143,3 +143,11 @@ def test_jobs_on_real_table(spark, small_tables):
     }
     report = recommend.content_recommendation_report(spark, small_tables).collect()
     assert len(report) == 2
+
+
+def test_member_recommendations_shuffle_only_what_members_bought(spark):
+    bought = spark.createDataFrame([(1, "a"), (1, "b"), (None, "a")], "member_number long, item string")
+    near = spark.createDataFrame([("a", "b", 0.5), ("b", "c", 0.7)], "item string, similar_item string, similarity double")
+    found = sim.member_recommendations(bought, near, 2)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(row) for row in found.collect()} == {(1, 1, "c", 0.7), (1, 2, "b", 0.5), (None, 1, "b", 0.5)}

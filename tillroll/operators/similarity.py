@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.enrich import ITEM
-from tillroll.operators.joins import grid_blocks, grid_sides
+from tillroll.operators.joins import checked_broadcast, grid_blocks, grid_sides
 from tillroll.session import materialize
 
 NUM_FEATURES = 100
@@ -324,10 +324,12 @@ def member_recommendations(
     ``member_items`` holds distinct (member, item) rows; ``neighbours`` the
     ``top_n`` nearest items of every item.  A member's top items are always
     among the neighbours of the items bought, so the join touches only
-    ``top_n`` rows per bought item.
+    ``top_n`` rows per bought item.  Items are dealt by member first, so the
+    neighbours are joined and ranked without being shuffled.
     """
-    cands = member_items.select(F.col(member_col).alias("_m"), "item").join(
-        neighbours.select("item", "similar_item", "similarity"), "item"
+    tasks = int(member_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cands = member_items.select(F.col(member_col).alias("_m"), "item").repartition(tasks, "_m").join(
+        checked_broadcast(neighbours.select("item", "similar_item", "similarity")), "item"
     )
     best = cands.groupBy("_m", "similar_item").agg(F.max("similarity").alias("similarity"))
     w = Window.partitionBy("_m").orderBy(
