@@ -77,3 +77,10 @@ def test_finds_more_than_popular_items_do(spark, small_tables):
         rest = held[row.member_number, row.purchase_date] - {row.hidden_item}
         usual += row.hidden_item in [item for item in popular if item not in rest][:2]
     assert sum(row.hidden_item in row.suggestions for row in rows) > 1.1 * usual
+
+
+def test_companions_are_gathered_without_a_shuffle(spark):
+    visits = [(n, date(2015 + n % 2, 1, 1), ["a", "b", "c"]) for n in range(8)]
+    table = spark.createDataFrame(visits, "member_number long, purchase_date date, items array<string>")
+    plan = complete_baskets(table, "2016-01-01")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Exchange ") == 1
