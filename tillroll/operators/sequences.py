@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,26 +18,31 @@ def next_visit_rules(p: DataFrame, min_support: float, min_confidence: float, it
     `confidence` is their share of the steps that begin with the item, and `lift` compares that with how common
     the next item is. Lines without a member or a date are left out; equal items make repeat purchases.
 
-    Items too rare for any rule are dropped before pairing, and pairs are counted without ever listing a
-    member's steps together, so a shared card costs no more than its visits do.
+    Only items frequent enough for a rule are paired, each as a number, and a visit meets the next one as a whole: a
+    shared card costs at most what its days and these items allow.
     """
+    often = p.where(F.col(item_col).isNotNull()).groupBy(F.col(item_col).alias("item")).agg(F.count("*").alias("lines"))
     lines = with_parsed_date(p).where(F.col("member_number").isNotNull() & F.col(DATE).isNotNull())
-    lines = materialize(lines.select("member_number", F.col(DATE).alias("visit"), F.col(item_col).alias("item")).distinct())
-    by_date = Window.partitionBy("member_number").orderBy("visit")
-    visits = lines.select("member_number", "visit").distinct()
-    steps = materialize(visits.withColumn("next_visit", F.lead("visit").over(by_date)).where("next_visit is not null"))
-    total = steps.count()
-    least = F.ceil(F.lit(float(min_support)) * total)
-
-    def side(visit: str, item: str, count: str) -> tuple[DataFrame, DataFrame]:
-        found = steps.join(lines.withColumnRenamed("visit", visit), ["member_number", visit]).where("item is not null")
-        found = found.select("member_number", "next_visit", F.col("item").alias(item))
-        frequent = found.groupBy(item).agg(F.count("*").alias(count)).where(F.col(count) >= least)
-        return found.join(frequent.select(item), item, "left_semi"), frequent
-
-    (first, first_counts), (second, second_counts) = side("visit", "item", "n_first"), side("next_visit", "next_item", "n_second")
-    pairs = first.join(second, ["member_number", "next_visit"]).groupBy("item", "next_item").agg(F.count("*").alias("n"))
-    rules = pairs.where(F.col("n") >= least).join(first_counts, "item").join(second_counts, "next_item")
+    lines = lines.select("member_number", F.col(DATE).alias("visit"), F.col(item_col).alias("item"))
+    visits_of = lines.groupBy("member_number").agg(F.count_distinct("visit").alias("visits"))
+    total = visits_of.agg(F.sum(F.col("visits") - 1)).first()[0] or 0
+    least = math.ceil(min_support * total)
+    often = sorted(row["item"] for row in often.where(F.col("lines") >= least).collect())
+    names = p.sparkSession.createDataFrame(list(enumerate(often, 1)), "code int, item string")
+
+    # Every visit holds the code 0 once, so pairs with it count the steps that hold the other item.
+    coded = lines.join(F.broadcast(names), "item", "left").select("member_number", "visit", "code")
+    visits = coded.repartition("member_number", "visit").distinct().groupBy("member_number", "visit")
+    visits = visits.agg(F.concat(F.collect_list("code"), F.array(F.lit(0))).alias("codes"))
+    following = F.lead("codes").over(Window.partitionBy("member_number").orderBy("visit"))
+    steps = visits.select("codes", following.alias("next_codes")).where("next_codes is not null")
+    pairs = steps.select(F.explode("codes").alias("code"), "next_codes").select("code", F.explode("next_codes").alias("next_code"))
+    pairs = materialize(pairs.groupBy("code", "next_code").agg(F.count("*").alias("n")))
+
+    first = pairs.where("next_code = 0").select("code", F.col("n").alias("n_first"))
+    second = pairs.where("code = 0").select("next_code", F.col("n").alias("n_second"))
+    rules = pairs.where((F.col("n") >= least) & (F.col("code") > 0) & (F.col("next_code") > 0)).join(first, "code").join(second, "next_code")
+    rules = rules.join(names, "code").join(names.select(F.col("code").alias("next_code"), F.col("item").alias("next_item")), "next_code")
     confidence = F.col("n") / F.col("n_first")
     return rules.where(confidence >= min_confidence).select(
         "item", "next_item", "n", confidence.alias("confidence"), (confidence * total / F.col("n_second")).alias("lift")
