@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
-from tillroll.operators import sequences
+from contextlib import redirect_stdout
+from io import StringIO
+
+from tillroll.operators import baskets, sequences
 
 LINES = "member_number long, purchase_date string, item_description string"
 
 
+def test_visit_baskets_are_built_with_one_shuffle(spark):
+    lines = spark.createDataFrame([(1, "2015-01-01", "soda"), (1, "2015-01-01", "soda"), (None, "x", None)], LINES)
+    visits = baskets.visit_baskets(lines)
+    plan = StringIO()
+    with redirect_stdout(plan):
+        visits.explain()
+    assert plan.getvalue().count("Exchange") == 1
+    assert sorted(row["items"] for row in visits.collect()) == [[], ["soda"]]
+
+
 def test_next_visit_rules_keep_pairs_of_items_and_not_lines(spark, monkeypatch):
     # Made-up cards: each buys tea, then tea and jam twice over, then nothing known, then jam.
     days = [("2015-01-01", ["tea"]), ("2015-01-02", ["tea", "jam", "jam"]), ("2015-01-03", [None]), ("2015-01-04", ["jam"])]

@@ -1,9 +1,10 @@
 """Baskets: the distinct items of a visit or a member, and member histories.
 
-Every basket is built from a pre-aggregated (group, item) table, so the
-shuffle carries one row per distinct (group, item) instead of every line,
+Every member basket is built from a pre-aggregated (group, item) table, so
+the shuffle carries one row per distinct (group, item) instead of every line,
 and a very large group (a shared house card) costs one row per distinct
-item it holds, not one per line.
+item it holds, not one per line.  Visits are small: their lines are brought
+together once, and the basket is built there.
 """
 
 from __future__ import annotations
@@ -55,9 +56,17 @@ def basket_size_counts(
     return sizes.groupBy("basket_size").agg(F.count(F.lit(1)).alias("n_visits"))
 
 
+def by_visit(p: DataFrame) -> DataFrame:
+    """Lines with their date parsed, those of a visit in one partition.
+
+    A visit has few lines that repeat an item, so its basket is built where they meet, with no second shuffle.
+    """
+    return with_parsed_date(p).repartition(*VISIT_KEYS)
+
+
 def visit_baskets(p: DataFrame, item_col: str = ITEM) -> DataFrame:
     """Distinct items per (member_number, parsed purchase date)."""
-    return baskets(with_parsed_date(p), VISIT_KEYS, item_col)
+    return baskets(by_visit(p), VISIT_KEYS, item_col)
 
 
 def member_baskets(p: DataFrame, item_col: str = ITEM) -> DataFrame:

@@ -155,9 +155,7 @@ def category_visit_rules(spark: SparkSession, tables: str) -> DataFrame:
 def season_visit_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Visit-basket rules mined separately within each season."""
     lines = enrich.with_season(_lines(spark, tables))
-    baskets = bk.baskets(
-        enrich.with_parsed_date(lines), ("season", *bk.VISIT_KEYS)
-    )
+    baskets = bk.baskets(bk.by_visit(lines), ("season", *bk.VISIT_KEYS))
     return mining.mine_by_group(baskets, "season", SEASONS, VISIT_SUPPORT, VISIT_CONFIDENCE)
 
 
