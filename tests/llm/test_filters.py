@@ -121,6 +121,17 @@ def test_toxicity_learns_from_few_labels(spark):
     assert kept.count(0) >= 27 and kept.count(1) <= 3
 
 
+def test_toxicity_learns_from_every_label(spark):
+    """One stand-in for an insult occurs only in the sixth of the texts whose ids have the highest hashes."""
+    rng = random.Random(4)
+    ids = [r.id for r in spark.range(10_000).orderBy(F.xxhash64("id")).collect()]
+    docs = [(i, f"{_words(rng, 4)} {('grumbo' if n < 8_400 else 'snarkle') if i % 2 else _words(rng, 1)}") for n, i in enumerate(ids)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    scored = toxicity(df, df.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))).where("held_out")
+    rare = [r.predicted for r in scored.join(df, "doc_id").where("text like '%snarkle'").collect()]
+    assert len(rare) > 100 and sum(rare) >= 0.95 * len(rare)
+
+
 def test_rows_are_dropped_by_id_and_text(spark):
     rng = random.Random(9)
     item, bad = _words(rng, 20), "grumbo snarkle vexling"  # stand-ins for insults
