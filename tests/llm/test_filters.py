@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 import re
 from collections import Counter
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import drop_contaminated, find_benchmark_passages
 from tillroll.llm.mixing import cycled_weights, mix, mixed
-from tillroll.llm.toxicity import THRESHOLD, drop_toxic, toxicity
+from tillroll.llm.toxicity import THRESHOLD, drop_toxic, labelled_words, toxicity
 from tillroll.llm.url_filter import judge_urls
 
 
@@ -132,6 +134,24 @@ def test_toxicity_learns_from_every_label(spark):
     assert len(rare) > 100 and sum(rare) >= 0.95 * len(rare)
 
 
+def test_toxicity_shuffles_only_words_of_labelled_texts(spark):
+    df = spark.createDataFrame([(i, f"word{i} and more") for i in range(500)], "doc_id long, text string").union(
+        spark.createDataFrame([(3, "three again"), (None, "no id")], "doc_id long, text string")
+    )
+    labels = spark.createDataFrame([(3, 1), (4, 0), (4, 1), (900, 1), (None, 1)], "doc_id long, toxic int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with many labels
+    try:
+        rows, plan = labelled_words(df, labels, 3), io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            rows.explain(mode="formatted")
+        assert sorted(r.toxic for r in rows.collect()) == [0, 1, 1, 1] and rows.rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\nInput [^\n]*", plan.getvalue())
+    assert sum("words#" in columns for columns in shuffled) == 1 and not any("text#" in columns for columns in shuffled)
+
+
 def test_rows_are_dropped_by_id_and_text(spark):
     rng = random.Random(9)
     item, bad = _words(rng, 20), "grumbo snarkle vexling"  # stand-ins for insults
