@@ -1,10 +1,9 @@
 """Baskets: the distinct items of a visit or a member, and member histories.
 
-Every member basket is built from a pre-aggregated (group, item) table, so
-the shuffle carries one row per distinct (group, item) instead of every line,
-and a very large group (a shared house card) costs one row per distinct
-item it holds, not one per line.  Visits are small: their lines are brought
-together once, and the basket is built there.
+A member's lines become sets of items where they are read, and the shuffle
+carries those sets instead of every line, so a very large group (a shared house
+card) costs each task the distinct items it holds, not its lines.  Visits are
+small: their lines are brought together once, and the basket is built there.
 """
 
 from __future__ import annotations
@@ -31,11 +30,7 @@ def baskets(
     Null items are left out, so a group whose items are all null gets an
     empty basket.  Items compare exactly and sort by code point.
     """
-    keys = list(by)
-    pairs = lines.select(*keys, item_col).distinct()
-    return pairs.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(item_col)).alias(out_col)
-    )
+    return lines.groupBy(*by).agg(F.sort_array(F.collect_set(item_col)).alias(out_col))
 
 
 def basket_size_counts(
